@@ -37,3 +37,91 @@ def frame_rows(rows, start="<page>", end="</page>"):
         for i, x in enumerate(frame_text(t, start, end), 1):
             out.append((f, i, x))
     return sorted(out)
+
+
+# ---------------------------------------------------------------- page model
+
+import datetime as _dt
+import re as _re
+import xml.etree.ElementTree as _ET
+
+_TRIM = "".join(chr(c) for c in range(0x21))
+
+
+def _own_text(e):
+    return ((e.text or "") + "".join(c.tail or "" for c in e)).strip(_TRIM)
+
+
+def parse_record(xml):
+    """(status, title, revision_ts, categories, crosslanguages) with ElementTree."""
+    try:
+        root = _ET.fromstring(xml)
+    except _ET.ParseError:
+        return ("malformed_xml", None, None, None, None)
+    t = root.find("title")
+    title = _own_text(t) if t is not None else None
+    rev = root.find("revision")
+    if rev is None:
+        return ("missing_revision", title, None, None, None)
+    ts = rev.find("timestamp")
+    return (
+        "ok",
+        title,
+        _own_text(ts) if ts is not None else None,
+        [_own_text(c) for c in rev.findall("category")],
+        [_own_text(c) for c in rev.findall("crosslanguage")],
+    )
+
+
+def day_date(ts):
+    """Lenient day rule: y-m-d prefix of the text before 'T'; Jan 1 + (m-1) months + (d-1) days."""
+    if ts is None:
+        return None
+    m = _re.match(r"^(\d+)-(\d+)-(\d+)", ts.split("T", 1)[0])
+    if not m:
+        return None
+    y, mo, d = (int(g) for g in m.groups())
+    if not 1 <= y <= 9999:
+        return None
+    months = y * 12 + (mo - 1)
+    y2, m2 = divmod(months, 12)
+    try:
+        return _dt.date(y2, m2 + 1, 1) + _dt.timedelta(days=d - 1)
+    except (ValueError, OverflowError):
+        return None
+
+
+def page_model(segment_rows, manifest):
+    """All records with parse results, wiki and reject reason; manifest: {file_name: wiki}."""
+    out = []
+    for f, no, xml in frame_rows(segment_rows):
+        status, title, ts, cats, cls = parse_record(xml)
+        if status != "ok":
+            reason = status
+        elif ts is None:
+            reason = "missing_timestamp"
+        elif title is None:
+            reason = "missing_title"
+        elif day_date(ts) is None:
+            reason = "bad_date"
+        else:
+            reason = None
+        out.append(
+            dict(
+                file_name=f, record_no=no, xml=xml, status=status, title=title,
+                revision_ts=ts, categories=cats, crosslanguages=cls, reason=reason,
+                wiki=manifest.get(f, f.split("-", 1)[0]),
+            )
+        )
+    return out
+
+
+def bucket(age, rule):
+    if 0 <= age < 60:
+        return "Most Recent"
+    steps = [("Two Months old", 60, 120), ("Four Months old", 120, 180), ("Six Months old", 180, 365),
+             ("One Year", 365, 730), ("Two years", 730, 1826)]
+    for label, lo, hi in steps:
+        if (rule == "ranges" and lo <= age < hi) or (rule == "literal" and age == lo):
+            return label
+    return "Not known"
