@@ -139,25 +139,30 @@ def frame_records(
         )
         .drop("look_local", "next_head")
         .withColumn("pieces", F.expr(f"split(text, {e_re}, -1)"))
-        .withColumn("m", F.size("pieces") - 1)
-        .withColumn("p0", F.element_at("pieces", 1))
-        .withColumn("plast", F.element_at("pieces", -1))
-        .withColumn("has_end", F.col("m") > 0)
-        .withColumn("s0", F.col("has_end") & (F.expr(f"instr(p0, {s_sql})") > 0))
-        .withColumn(
-            "cand_pos",
-            F.length("text") - F.length("plast") + F.expr(f"instr(plast, {s_sql})"),
-        )
-        .withColumn(
-            "cand_ok",
-            (F.expr(f"instr(plast, {s_sql})") > 0) & (F.col("cand_pos") <= F.length("content")),
+        .withColumns(
+            {
+                "m": F.size("pieces") - 1,
+                "p0": F.element_at("pieces", 1),
+                "plast": F.element_at("pieces", -1),
+            }
         )
-        .withColumn(
-            "n_mid",
-            F.when(
-                F.col("m") >= 2,
-                F.expr(f"size(filter(slice(pieces, 2, m - 1), p -> instr(p, {s_sql}) > 0))"),
-            ).otherwise(F.lit(0)),
+        .withColumns(
+            {
+                "has_end": F.col("m") > 0,
+                "s0": (F.col("m") > 0) & (F.expr(f"instr(p0, {s_sql})") > 0),
+                "cand_pos": F.length("text")
+                - F.length("plast")
+                + F.expr(f"instr(plast, {s_sql})"),
+                "cand_ok": (F.expr(f"instr(plast, {s_sql})") > 0)
+                & (
+                    F.length("text") - F.length("plast") + F.expr(f"instr(plast, {s_sql})")
+                    <= F.length("content")
+                ),
+                "n_mid": F.when(
+                    F.col("m") >= 2,
+                    F.expr(f"size(filter(slice(pieces, 2, m - 1), p -> instr(p, {s_sql}) > 0))"),
+                ).otherwise(F.lit(0)),
+            }
         )
         .drop("text", "plast")
     )
@@ -184,15 +189,19 @@ def frame_records(
             ),
         )
         .drop("_mx")
-        .withColumn("in_local", F.lag("out_local").over(by_block))
-        .withColumn("g_prev", F.coalesce(F.lag("g").over(by_block), F.lit(0)))
+        .withColumns(
+            {
+                "in_local": F.lag("out_local").over(by_block),
+                "g_prev": F.coalesce(F.lag("g").over(by_block), F.lit(0)),
+                "end_after_local": F.coalesce(F.max(has_end_i).over(after), F.lit(0)) == 1,
+            }
+        )
         .withColumn(
             "n_local",
             F.col("n_mid")
             + F.when(F.col("has_end") & (F.col("in_local").isNotNull() | F.col("s0")), 1).otherwise(0),
         )
         .withColumn("before_local", F.coalesce(F.sum("n_local").over(before), F.lit(0)))
-        .withColumn("end_after_local", F.coalesce(F.max(has_end_i).over(after), F.lit(0)) == 1)
     )
 
     # -- level 2b: scan the block summaries of each file.
