@@ -70,6 +70,42 @@ def frame_records(
     record's exact characters including both tags.  The result does not
     depend on how the text is cut into chunks or on row order.
     """
+    return _framed(segments, start_tag, end_tag, block_chunks)[1]
+
+
+def last_end_tags(
+    segments: DataFrame,
+    start_tag: str = START_TAG,
+    end_tag: str = END_TAG,
+    block_chunks: int = DEFAULT_BLOCK_CHUNKS,
+) -> DataFrame:
+    """Per file, where the text after its last end tag begins.
+
+    Returns file_name, seq (the chunk where the last end tag starts), stop
+    (characters of that chunk up to and including the tag; larger than the
+    chunk when the tag runs into the next one) and chunk_chars (the chunk's
+    length).  Scanning may resume there in the "outside a record" state.
+    """
+    full = _framed(segments, start_tag, end_tag, block_chunks)[0]
+    return (
+        full.filter(F.col("has_end"))
+        .groupBy("file_name")
+        .agg(
+            F.max_by(
+                F.struct(
+                    F.col("seq"),
+                    F.col("last_stop").alias("stop"),
+                    F.length("content").alias("chunk_chars"),
+                ),
+                F.col("seq"),
+            ).alias("e")
+        )
+        .select("file_name", "e.seq", "e.stop", "e.chunk_chars")
+    )
+
+
+def _framed(segments, start_tag, end_tag, block_chunks):
+    """(per-chunk scan state, records) of :func:`frame_records`."""
     if not start_tag or not end_tag:
         raise ValueError("start and end tags must be non-empty")
     look_len = max(len(start_tag), len(end_tag)) - 1
@@ -158,6 +194,7 @@ def frame_records(
                     F.length("text") - F.length("plast") + F.expr(f"instr(plast, {s_sql})")
                     <= F.length("content")
                 ),
+                "last_stop": F.length("text") - F.length("plast"),
                 "n_mid": F.when(
                     F.col("m") >= 2,
                     F.expr(f"size(filter(slice(pieces, 2, m - 1), p -> instr(p, {s_sql}) > 0))"),
@@ -328,4 +365,4 @@ def frame_records(
             ).alias("xml"),
         )
     )
-    return local.unionByName(spanning)
+    return full, local.unionByName(spanning)
