@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dumpscope.operators.pages import PAGE_COLUMNS, parse_records, pages_from_parsed
 from dumpscope.operators.titles import latest_pages
-from dumpscope.sinks.storage import _fs, read_marker, write_marker
+from dumpscope.sinks.storage import _fs, path_exists, read_marker, write_marker
 from dumpscope.sources.records import frame_records
 
 PAGE_SCHEMA = (
@@ -134,6 +134,7 @@ def _done_folders(spark: SparkSession, table_dir: str) -> list[str]:
 def read_page_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored page table (all committed waves)."""
     paths = [f"{p}/part=pages" for p in _done_folders(spark, table_dir)]
+    paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], PAGE_SCHEMA)
     return spark.read.schema(PAGE_SCHEMA).parquet(*paths).select(*PAGE_COLUMNS)
@@ -142,6 +143,7 @@ def read_page_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored rejected records (all committed waves)."""
     paths = [f"{p}/part=quarantine" for p in _done_folders(spark, table_dir)]
+    paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], REJECT_SCHEMA)
     return spark.read.schema(REJECT_SCHEMA).parquet(*paths).select(
