@@ -54,6 +54,18 @@ def _report(spark, df, name, key, value, sep, out_dir) -> DataFrame:
     return result
 
 
+def _parsed_once(spark: SparkSession, base: str, folder: str) -> DataFrame:
+    """Frame and parse the dumps once into ``folder``: the page table and the quarantine.
+
+    Report jobs over pages read the stored page table, so every record is
+    parsed once and the unusable ones are written to the quarantine beside it.
+    """
+    stored.build_page_table(
+        spark, src.dump_segments(spark, base), src.dump_files(spark, base), f"{folder}/pages"
+    )
+    return stored.read_page_table(spark, f"{folder}/pages")
+
+
 # --------------------------------------------------------- framing and parsing
 
 
@@ -96,41 +108,51 @@ def page_recency_rows(
 
 def category_count_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Occurrences per category over all usable pages; writes 'category,n' lines."""
-    df = counts.category_counts(pages(spark, base))
-    return _report(spark, df, "category_count_report", "category", "n", ",", out_dir)
+    folder = out_dir or new_work_dir(spark, "category_count_report")
+    p = _parsed_once(spark, base, folder)
+    df = counts.category_counts(p)
+    return _report(spark, df, "category_count_report", "category", "n", ",", folder)
 
 
 def crosslanguage_count_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    df = counts.crosslanguage_counts(pages(spark, base))
-    return _report(spark, df, "crosslanguage_count_report", "crosslanguage", "n", ",", out_dir)
+    folder = out_dir or new_work_dir(spark, "crosslanguage_count_report")
+    p = _parsed_once(spark, base, folder)
+    df = counts.crosslanguage_counts(p)
+    return _report(spark, df, "crosslanguage_count_report", "crosslanguage", "n", ",", folder)
 
 
 def crosslanguage_histogram_report(
     spark: SparkSession, base: str, out_dir: str | None = None
 ) -> DataFrame:
-    df = counts.crosslanguage_histogram(pages(spark, base))
-    return _report(spark, df, "crosslanguage_histogram_report", "crosslanguage", "bar", ",", out_dir)
+    folder = out_dir or new_work_dir(spark, "crosslanguage_histogram_report")
+    p = _parsed_once(spark, base, folder)
+    df = counts.crosslanguage_histogram(p)
+    return _report(spark, df, "crosslanguage_histogram_report", "crosslanguage", "bar", ",", folder)
 
 
 def revision_day_count_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    df = counts.revision_day_counts(pages(spark, base))
-    return _report(spark, df, "revision_day_count_report", "revision_day", "n", ",", out_dir)
+    folder = out_dir or new_work_dir(spark, "revision_day_count_report")
+    p = _parsed_once(spark, base, folder)
+    df = counts.revision_day_counts(p)
+    return _report(spark, df, "revision_day_count_report", "revision_day", "n", ",", folder)
 
 
 def recency_page_list_report(
     spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    rows = recency.page_recency_rows(pages(spark, base), as_of, "ranges")
+    folder = out_dir or new_work_dir(spark, "recency_page_list_report")
+    rows = recency.page_recency_rows(_parsed_once(spark, base, folder), as_of, "ranges")
     df = recency.recency_page_lists(rows)
-    return _report(spark, df, "recency_page_list_report", "bucket", "titles", ",", out_dir)
+    return _report(spark, df, "recency_page_list_report", "bucket", "titles", ",", folder)
 
 
 def recency_page_list_literal_report(
     spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    rows = recency.page_recency_rows(pages(spark, base), as_of, "literal")
+    folder = out_dir or new_work_dir(spark, "recency_page_list_literal_report")
+    rows = recency.page_recency_rows(_parsed_once(spark, base, folder), as_of, "literal")
     df = recency.recency_page_lists(rows)
-    return _report(spark, df, "recency_page_list_literal_report", "bucket", "titles", ",", out_dir)
+    return _report(spark, df, "recency_page_list_literal_report", "bucket", "titles", ",", folder)
 
 
 def infobox_coverage_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

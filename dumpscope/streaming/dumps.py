@@ -215,52 +215,55 @@ def process_batch(
     )
     parsed = parse_records(numbered)
     out = path("parsed")
-    combined = pages_from_parsed(parsed, files).select(
-        *PAGE_COLUMNS,
-        F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("string").alias("xml"),
-        F.lit("pages").alias("part"),
-    ).unionByName(
-        parsed.filter(F.col("reason").isNotNull()).select(
-            "file_name",
-            "record_no",
-            F.lit(None).cast("string").alias("wiki"),
-            F.lit(None).cast("string").alias("title"),
-            F.lit(None).cast("string").alias("revision_ts"),
-            F.lit(None).cast("array<string>").alias("categories"),
-            F.lit(None).cast("array<string>").alias("crosslanguages"),
-            "reason",
-            "xml",
-            F.lit("quarantine").alias("part"),
-        )
-    ).unionByName(
-        # one marker row per grown file carries its record count into the progress
-        numbered.groupBy("file_name").agg(F.max("record_no").alias("record_no")).select(
+    nothing = {
+        "wiki": "string", "title": "string", "revision_ts": "string",
+        "categories": "array<string>", "crosslanguages": "array<string>",
+        "reason": "string", "xml": "string", "e_seq": "long", "e_stop": "long", "e_len": "long",
+    }
+
+    def blank(*present):
+        return [F.lit(None).cast(t).alias(c) for c, t in nothing.items() if c not in present]
+
+    pages_part = pages_from_parsed(parsed, files).select(
+        *PAGE_COLUMNS, *blank(*PAGE_COLUMNS), F.lit("pages").alias("part")
+    )
+    rejects_part = parsed.filter(F.col("reason").isNotNull()).select(
+        "file_name", "record_no", "reason", "xml", *blank("reason", "xml"), F.lit("quarantine").alias("part")
+    )
+    # per grown file: the number of its last record, and where its last end tag ends;
+    # written in the same job so the text is framed once
+    count_part = numbered.groupBy("file_name").agg(F.max("record_no").alias("record_no")).select(
+        "file_name", "record_no", *blank(), F.lit("count").alias("part")
+    )
+    ends_part = (
+        full.filter(F.col("has_end"))
+        .groupBy("file_name")
+        .agg(F.max_by(F.struct("seq", "last_stop", F.length("content").alias("len")), "seq").alias("e"))
+        .select(
             "file_name",
-            "record_no",
-            *[F.lit(None).cast(t).alias(c) for c, t in [
-                ("wiki", "string"), ("title", "string"), ("revision_ts", "string"),
-                ("categories", "array<string>"), ("crosslanguages", "array<string>"),
-                ("reason", "string"), ("xml", "string")]],
-            F.lit("count").alias("part"),
+            F.lit(None).cast("long").alias("record_no"),
+            *blank("e_seq", "e_stop", "e_len"),
+            F.col("e.seq").cast("long").alias("e_seq"),
+            F.col("e.last_stop").cast("long").alias("e_stop"),
+            F.col("e.len").cast("long").alias("e_len"),
+            F.lit("ends").alias("part"),
         )
     )
+    combined = pages_part.unionByName(rejects_part).unionByName(count_part).unionByName(ends_part)
     _write(combined, out, "part")
     batch_pages = state._read([f"{out}/part=pages"], PAGE_SCHEMA).select(*PAGE_COLUMNS)
     last_no = state._read([f"{out}/part=count"], "file_name string, record_no bigint")
 
     # resume after the last end tag of the framed text, in whole-chunk offsets
     ends = (
-        full.filter(F.col("has_end"))
-        .groupBy("file_name")
-        .agg(F.max_by(F.struct("seq", "last_stop", F.length("content").alias("len")), "seq").alias("e"))
+        state._read([f"{out}/part=ends"], "file_name string, e_seq long, e_stop long, e_len long")
         .join(grown.select("file_name", "resume_seq", "resume_skip"), "file_name")
         .select(
             "file_name",
-            F.col("e.seq").alias("e_seq"),
-            F.col("e.last_stop").alias("stop"),
-            F.col("e.len").alias("len"),
-            F.when(F.col("e.seq") == F.col("resume_seq"), F.col("resume_skip"))
+            "e_seq",
+            F.col("e_stop").alias("stop"),
+            F.col("e_len").alias("len"),
+            F.when(F.col("e_seq") == F.col("resume_seq"), F.col("resume_skip"))
             .otherwise(F.lit(0))
             .alias("cut"),
         )
