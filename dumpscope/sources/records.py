@@ -122,12 +122,18 @@ def _framed(segments, start_tag, end_tag, block_chunks):
     before_b = by_file.rowsBetween(Window.unboundedPreceding, -1)
     after_b = by_file.rowsBetween(1, Window.unboundedFollowing)
 
-    # -- level 1a: one exchange on (file_name, blk); drop repeated chunks and
-    #    gather look-ahead text from the following chunks of the block.
+    # -- level 1a: one exchange on (file_name, blk) that also drops repeated
+    #    chunks; gather look-ahead text from the following chunks of the block.
     chunks = (
         segments.select("file_name", "seq", "content")
         .withColumn("blk", F.floor(F.col("seq") / F.lit(block_chunks)).cast("long"))
-        .repartition("file_name", "blk")
+        # the only exchange of chunk text: repeated deliveries are dropped by
+        # partial aggregation before the shuffle, so copies of one chunk never
+        # pile up in one task; the rows stay hash-partitioned by (file, block)
+        .groupBy("file_name", "blk")
+        .agg(F.collect_set(F.struct("seq", "content")).alias("_chunks"))
+        .select("file_name", "blk", F.explode("_chunks").alias("_c"))
+        .select("file_name", "blk", "_c.seq", "_c.content")
         .withColumn("_prev_seq", F.lag("seq").over(by_block))
         .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
         .drop("_prev_seq")
