@@ -87,3 +87,35 @@ def page_table(segments: DataFrame, files: DataFrame) -> DataFrame:
 def rejected_records(segments: DataFrame) -> DataFrame:
     """Frame and parse dump chunks and list the unusable records with their reason."""
     return rejects_from_parsed(parse_records(frame_records(segments)))
+
+
+def page_and_reject_rows(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """Pages and rejects of parsed records as one frame, in a single pass.
+
+    Each record gives a 'pages' row when it is a page and a 'quarantine' row
+    when it has a reject reason (a page with a missing title or a bad date
+    gives both).  Columns: the page columns, reason, xml and part.  Writing
+    this one frame partitioned by ``part`` stores both tables while every
+    record is framed and parsed once.
+    """
+    ok = F.col("status") == OK
+    text = "string"
+    entries = F.array(
+        F.when(ok, F.struct(F.lit("pages").alias("part"), F.lit(None).cast(text).alias("reason"),
+                            F.lit(None).cast(text).alias("xml"))),
+        F.when(F.col("reason").isNotNull(), F.struct(F.lit("quarantine").alias("part"),
+                                                      F.col("reason").alias("reason"),
+                                                      F.col("xml").alias("xml"))),
+    )
+    rows = with_wiki(parsed, files).select(*PAGE_COLUMNS, F.explode(entries).alias("e")).filter(
+        F.col("e").isNotNull()
+    )
+    as_page = F.col("e.part") == "pages"
+    return rows.select(
+        "file_name",
+        "record_no",
+        *[F.when(as_page, F.col(c)).alias(c) for c in PAGE_COLUMNS[2:]],
+        F.col("e.reason").alias("reason"),
+        F.col("e.xml").alias("xml"),
+        F.col("e.part").alias("part"),
+    )

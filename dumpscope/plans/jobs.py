@@ -60,10 +60,8 @@ def _parsed_once(spark: SparkSession, base: str, folder: str) -> DataFrame:
     Report jobs over pages read the stored page table, so every record is
     parsed once and the unusable ones are written to the quarantine beside it.
     """
-    stored.build_page_table(
-        spark, src.dump_segments(spark, base), src.dump_files(spark, base), f"{folder}/pages"
-    )
-    return stored.read_page_table(spark, f"{folder}/pages")
+    stored.write_parsed(src.dump_segments(spark, base), src.dump_files(spark, base), f"{folder}/parsed")
+    return stored.read_parsed_pages(spark, f"{folder}/parsed")
 
 
 # --------------------------------------------------------- framing and parsing
@@ -178,10 +176,7 @@ def dump_profile_reports(
     folder.  Returns report, key, n for all four.
     """
     folder = out_dir or new_work_dir(spark, "dump_profile_reports")
-    stored.build_page_table(
-        spark, src.dump_segments(spark, base), src.dump_files(spark, base), f"{folder}/pages"
-    )
-    p = stored.read_page_table(spark, f"{folder}/pages")
+    p = _parsed_once(spark, base, folder)
     parts = {
         "category": counts.category_counts(p).select(F.col("category").alias("key"), "n"),
         "crosslanguage": counts.crosslanguage_counts(p).select(

@@ -13,7 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.operators.pages import PAGE_COLUMNS, parse_records, pages_from_parsed
+from dumpscope.operators.pages import (
+    PAGE_COLUMNS,
+    page_and_reject_rows,
+    pages_from_parsed,
+    parse_records,
+)
 from dumpscope.operators.titles import latest_pages
 from dumpscope.sinks.storage import _fs, path_exists, read_marker, write_marker
 from dumpscope.sources.records import frame_records
@@ -85,30 +90,8 @@ def build_page_table(
     for name in pending:
         wave_files = spark.read.parquet(f"{plans}/{name}")
         seg = segments.join(F.broadcast(wave_files), "file_name", "left_semi")
-        parsed = parse_records(frame_records(seg))
-        pages = pages_from_parsed(parsed, files)
-        out_pages = pages.select(
-            *[F.col(c) for c in PAGE_COLUMNS],
-            F.lit(None).cast("string").alias("reason"),
-            F.lit(None).cast("string").alias("xml"),
-            F.lit("pages").alias("part"),
-        )
-        out_rejects = parsed.filter(F.col("reason").isNotNull()).select(
-            "file_name",
-            "record_no",
-            F.lit(None).cast("string").alias("wiki"),
-            F.lit(None).cast("string").alias("title"),
-            F.lit(None).cast("string").alias("revision_ts"),
-            F.lit(None).cast("array<string>").alias("categories"),
-            F.lit(None).cast("array<string>").alias("crosslanguages"),
-            "reason",
-            "xml",
-            F.lit("quarantine").alias("part"),
-        )
         folder = f"wave={name}-{uuid.uuid4().hex}"
-        out_pages.unionByName(out_rejects).write.partitionBy("part").mode("errorifexists").parquet(
-            f"{table_dir}/data/{folder}"
-        )
+        write_parsed(seg, files, f"{table_dir}/data/{folder}")
         fs, hpath, _ = _fs(spark, f"{table_dir}/_done/{name}")
         out = fs.create(hpath, False)
         try:
@@ -118,6 +101,24 @@ def build_page_table(
     return len(pending)
 
 
+def write_parsed(segments: DataFrame, files: DataFrame, path: str) -> None:
+    """Frame and parse ``segments`` once and write pages and rejects under ``path``.
+
+    One job writes both: ``path/part=pages`` holds the page table and
+    ``path/part=quarantine`` the unusable records with their reason.
+    """
+    parsed = parse_records(frame_records(segments))
+    page_and_reject_rows(parsed, files).write.partitionBy("part").mode("errorifexists").parquet(path)
+
+
+
+def read_parsed_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The pages written by :func:`write_parsed` (empty if there were none)."""
+    if not path_exists(spark, f"{path}/part=pages"):
+        return spark.createDataFrame([], PAGE_SCHEMA)
+    return spark.read.schema(PAGE_SCHEMA).parquet(f"{path}/part=pages").select(*PAGE_COLUMNS)
+
+
 def _done_folders(spark: SparkSession, table_dir: str) -> list[str]:
     folders = []
     for name in _list_names(spark, f"{table_dir}/_done"):

@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.operators.pages import PAGE_COLUMNS, pages_from_parsed, parse_records
+from dumpscope.operators.pages import PAGE_COLUMNS, page_and_reject_rows, parse_records
 from dumpscope.operators.titles import latest_pages
 from dumpscope.sinks.storage import _fs
 from dumpscope.sources.records import END_TAG, _framed
@@ -224,16 +224,12 @@ def process_batch(
     def blank(*present):
         return [F.lit(None).cast(t).alias(c) for c, t in nothing.items() if c not in present]
 
-    pages_part = pages_from_parsed(parsed, files).select(
-        *PAGE_COLUMNS, *blank(*PAGE_COLUMNS), F.lit("pages").alias("part")
-    )
-    rejects_part = parsed.filter(F.col("reason").isNotNull()).select(
-        "file_name", "record_no", "reason", "xml", *blank("reason", "xml"), F.lit("quarantine").alias("part")
-    )
-    # per grown file: the number of its last record, and where its last end tag ends;
-    # written in the same job so the text is framed once
-    count_part = numbered.groupBy("file_name").agg(F.max("record_no").alias("record_no")).select(
-        "file_name", "record_no", *blank(), F.lit("count").alias("part")
+    # pages and rejects in one pass over the parsed records; the positions of
+    # the last end tags come from the framing state, written in the same job
+    rows_part = page_and_reject_rows(parsed, files).select(
+        *[c for c in ["file_name", "record_no", *PAGE_COLUMNS[2:], "reason", "xml"]],
+        *blank(*PAGE_COLUMNS, "reason", "xml"),
+        "part",
     )
     ends_part = (
         full.filter(F.col("has_end"))
@@ -249,10 +245,16 @@ def process_batch(
             F.lit("ends").alias("part"),
         )
     )
-    combined = pages_part.unionByName(rejects_part).unionByName(count_part).unionByName(ends_part)
+    combined = rows_part.unionByName(ends_part)
     _write(combined, out, "part")
     batch_pages = state._read([f"{out}/part=pages"], PAGE_SCHEMA).select(*PAGE_COLUMNS)
-    last_no = state._read([f"{out}/part=count"], "file_name string, record_no bigint")
+    # every framed record is a page or a reject, so the highest record_no
+    # written per file is the number of records emitted so far
+    last_no = (
+        state._read([f"{out}/part=pages", f"{out}/part=quarantine"], "file_name string, record_no bigint")
+        .groupBy("file_name")
+        .agg(F.max("record_no").alias("record_no"))
+    )
 
     # resume after the last end tag of the framed text, in whole-chunk offsets
     ends = (

@@ -40,3 +40,13 @@ def test_chunk_text_is_shuffled_once_after_dropping_copies(spark):
     text_exchanges = [e for e in exchanges if "blk" in e and "kseq" not in e]
     assert text_exchanges
     assert re.search(r"Exchange hashpartitioning\(file_name#\d+, blk#\d+L?, \d+\).*\n\s*\+- ObjectHashAggregate\(keys=\[file_name#\d+, blk#\d+L?\], functions=\[partial_collect_set", text)
+
+
+def test_pages_and_rejects_are_written_from_one_parse(spark):
+    from dumpscope.operators.pages import page_and_reject_rows, parse_records
+
+    base = data_dir("sf0.001")
+    rows = page_and_reject_rows(
+        parse_records(frame_records(src.dump_segments(spark, base))), src.dump_files(spark, base)
+    )
+    assert plan(rows).count("ArrowEvalPython") == 1
