@@ -25,6 +25,23 @@ def crosslanguage_occurrences(pages: DataFrame, *keep: str) -> DataFrame:
     return pages.select(*keep, F.explode("crosslanguages").alias("crosslanguage"))
 
 
+def page_categories(pages: DataFrame) -> DataFrame:
+    """title, category: one row per category element of every page."""
+    return category_occurrences(pages, "title")
+
+
+def page_crosslanguages(pages: DataFrame) -> DataFrame:
+    """title, crosslanguage: one row per cross-language element of every page."""
+    return crosslanguage_occurrences(pages, "title")
+
+
+def revision_days(pages: DataFrame) -> DataFrame:
+    """title, revision_day for pages with a timestamp (text before the first 'T')."""
+    return pages.filter(F.col("revision_ts").isNotNull()).select(
+        "title", revision_day(F.col("revision_ts")).alias("revision_day")
+    )
+
+
 def category_counts(pages: DataFrame) -> DataFrame:
     """category, n: occurrences of each category over all pages."""
     return category_occurrences(pages).groupBy("category").agg(F.count(F.lit(1)).alias("n"))

@@ -50,6 +50,11 @@ def is_nameless(line_col) -> F.Column:
     return F.coalesce(line_col, F.lit("")).rlike(NAMELESS_PATTERN)
 
 
+def classify_infoboxes(lines: DataFrame) -> DataFrame:
+    """line, has_template: False when the line holds a nameless infobox, else True."""
+    return lines.select("line", (~is_nameless(F.col("line"))).alias("has_template"))
+
+
 def _label_rows(df: DataFrame, *keys: str) -> DataFrame:
     """From per-group (total, without) counts to one row per label with lines."""
     labels = F.array(
@@ -109,6 +114,11 @@ def template_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
     return with_wiki(rows, files).select("file_name", "line_no", "wiki", "title", "template")
 
 
+def extract_templates(lines: DataFrame) -> DataFrame:
+    """title, template of every distinct line naming a template (see :func:`template_rows`)."""
+    return template_rows(lines).select("title", "template")
+
+
 def template_page_index(rows: DataFrame) -> DataFrame:
     """template, titles: the inverted index from template to titles, sorted, repeats kept.
 

@@ -29,6 +29,16 @@ def page_recency_rows(pages: DataFrame, as_of, rule: str = "ranges") -> DataFram
     )
 
 
+def recency_buckets(pages: DataFrame, as_of) -> DataFrame:
+    """title, age_days, bucket under the intended day ranges."""
+    return page_recency_rows(pages, as_of, "ranges").select("title", "age_days", "bucket")
+
+
+def recency_buckets_literal(pages: DataFrame, as_of) -> DataFrame:
+    """title, age_days, bucket with five buckets matching single ages (60, 120, 180, 365, 730)."""
+    return page_recency_rows(pages, as_of, "literal").select("title", "age_days", "bucket")
+
+
 def recency_page_lists(rows: DataFrame) -> DataFrame:
     """bucket, titles: all titles of each bucket, repeats kept, sorted by code point.
 
