@@ -360,8 +360,15 @@ def template_category_counts(spark, base):
     return relate.template_category_counts(pages(spark, base), template_rows_of(spark, base))
 
 
-def template_suggestion(spark, base):
-    return relate.template_suggestion(pages(spark, base), template_rows_of(spark, base))
+def template_suggestion(spark, base, out_dir: str | None = None):
+    """Suggest templates for pages without an infobox.
+
+    The model reads the page table three times (training pairs, the pages
+    to label, their categories), so the pages are parsed once into a stored
+    table first.
+    """
+    folder = out_dir or new_work_dir(spark, "template_suggestion")
+    return relate.template_suggestion(_parsed_once(spark, base, folder), template_rows_of(spark, base))
 
 
 # ------------------------------------------------------------- approximate
