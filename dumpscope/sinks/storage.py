@@ -42,7 +42,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/dumpscope/{name}-{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -50,13 +50,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def read_marker(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """(version number, folder) of the current version, or None if there is none yet."""
-    fs, hpath, jvm = _fs(spark, f"{table}/{MARKER}")
+    fs, hpath, jvm = hadoop_fs(spark, f"{table}/{MARKER}")
     if not fs.exists(hpath):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
@@ -74,7 +74,7 @@ def read_marker(spark: SparkSession, table: str) -> tuple[int, str] | None:
 
 def write_marker(spark: SparkSession, table: str, version: int, folder: str) -> None:
     """Make ``folder`` current by creating the marker of ``version`` (never overwritten)."""
-    fs, hpath, _ = _fs(spark, f"{table}/{MARKER}/{version:010d}")
+    fs, hpath, _ = hadoop_fs(spark, f"{table}/{MARKER}/{version:010d}")
     out = fs.create(hpath, False)
     try:
         out.write(bytearray(folder.encode("utf-8")))

@@ -20,7 +20,7 @@ from dumpscope.operators.pages import (
     parse_records,
 )
 from dumpscope.operators.titles import latest_pages
-from dumpscope.sinks.storage import _fs, path_exists, read_marker, write_marker
+from dumpscope.sinks.storage import hadoop_fs, path_exists, read_marker, write_marker
 from dumpscope.sources.records import frame_records
 
 PAGE_SCHEMA = (
@@ -31,7 +31,7 @@ REJECT_SCHEMA = "file_name string, record_no bigint, reason string, xml string"
 
 
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
-    fs, hpath, _ = _fs(spark, folder)
+    fs, hpath, _ = hadoop_fs(spark, folder)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
@@ -92,7 +92,7 @@ def build_page_table(
         seg = segments.join(F.broadcast(wave_files), "file_name", "left_semi")
         folder = f"wave={name}-{uuid.uuid4().hex}"
         write_parsed(seg, files, f"{table_dir}/data/{folder}")
-        fs, hpath, _ = _fs(spark, f"{table_dir}/_done/{name}")
+        fs, hpath, _ = hadoop_fs(spark, f"{table_dir}/_done/{name}")
         out = fs.create(hpath, False)
         try:
             out.write(bytearray(folder.encode("utf-8")))
@@ -122,7 +122,7 @@ def read_parsed_pages(spark: SparkSession, path: str) -> DataFrame:
 def _done_folders(spark: SparkSession, table_dir: str) -> list[str]:
     folders = []
     for name in _list_names(spark, f"{table_dir}/_done"):
-        fs, hpath, jvm = _fs(spark, f"{table_dir}/_done/{name}")
+        fs, hpath, jvm = hadoop_fs(spark, f"{table_dir}/_done/{name}")
         stream = fs.open(hpath)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))

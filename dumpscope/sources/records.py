@@ -70,7 +70,7 @@ def frame_records(
     record's exact characters including both tags.  The result does not
     depend on how the text is cut into chunks or on row order.
     """
-    return _framed(segments, start_tag, end_tag, block_chunks)[1]
+    return frame_with_state(segments, start_tag, end_tag, block_chunks)[1]
 
 
 def last_end_tags(
@@ -86,7 +86,7 @@ def last_end_tags(
     chunk when the tag runs into the next one) and chunk_chars (the chunk's
     length).  Scanning may resume there in the "outside a record" state.
     """
-    full = _framed(segments, start_tag, end_tag, block_chunks)[0]
+    full = frame_with_state(segments, start_tag, end_tag, block_chunks)[0]
     return (
         full.filter(F.col("has_end"))
         .groupBy("file_name")
@@ -104,7 +104,7 @@ def last_end_tags(
     )
 
 
-def _framed(segments, start_tag, end_tag, block_chunks):
+def frame_with_state(segments, start_tag, end_tag, block_chunks):
     """(per-chunk scan state, records) of :func:`frame_records`."""
     if not start_tag or not end_tag:
         raise ValueError("start and end tags must be non-empty")

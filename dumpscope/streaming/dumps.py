@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from dumpscope.operators.pages import PAGE_COLUMNS, page_and_reject_rows, parse_records
 from dumpscope.operators.titles import latest_pages
-from dumpscope.sinks.storage import _fs
-from dumpscope.sources.records import END_TAG, _framed
+from dumpscope.sinks.storage import hadoop_fs
+from dumpscope.sources.records import END_TAG, frame_with_state
 
 SEGMENT_SCHEMA = "file_name string, seq int, content string, loaded_at timestamp_ntz"
 CHUNK_SCHEMA = "file_name string, seq int, content string"
@@ -60,7 +60,7 @@ class DumpStreamState:
 
     # -- markers
     def markers(self) -> list[dict]:
-        fs, hpath, jvm = _fs(self.spark, f"{self.dir}/_batches")
+        fs, hpath, jvm = hadoop_fs(self.spark, f"{self.dir}/_batches")
         if not fs.exists(hpath):
             return []
         out = []
@@ -76,11 +76,11 @@ class DumpStreamState:
         return out
 
     def committed(self, batch_id: int) -> bool:
-        fs, hpath, _ = _fs(self.spark, f"{self.dir}/_batches/{batch_id:012d}")
+        fs, hpath, _ = hadoop_fs(self.spark, f"{self.dir}/_batches/{batch_id:012d}")
         return bool(fs.exists(hpath))
 
     def commit(self, batch_id: int, folders: dict) -> None:
-        fs, hpath, _ = _fs(self.spark, f"{self.dir}/_batches/{batch_id:012d}")
+        fs, hpath, _ = hadoop_fs(self.spark, f"{self.dir}/_batches/{batch_id:012d}")
         out = fs.create(hpath, False)
         try:
             out.write(bytearray(json.dumps(folders).encode("utf-8")))
@@ -91,14 +91,14 @@ class DumpStreamState:
     def _paths(self, key: str, sub: str = "") -> list[str]:
         return [f"{self.dir}/{m[key]}{sub}" for m in self.markers() if m.get(key)]
 
-    def _read(self, paths: list[str], schema: str) -> DataFrame:
+    def read(self, paths: list[str], schema: str) -> DataFrame:
         paths = [p for p in paths if _has(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _latest(self, key: str, schema: str) -> DataFrame:
-        return self._read(self._paths(key)[-1:], schema)
+        return self.read(self._paths(key)[-1:], schema)
 
     def live_chunks(self) -> DataFrame:
         """Chunks from each file's resume point on: all that later batches can need."""
@@ -108,10 +108,10 @@ class DumpStreamState:
         return self._latest("progress", PROGRESS_SCHEMA)
 
     def pages(self) -> DataFrame:
-        return self._read(self._paths("parsed", "/part=pages"), PAGE_SCHEMA).select(*PAGE_COLUMNS)
+        return self.read(self._paths("parsed", "/part=pages"), PAGE_SCHEMA).select(*PAGE_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self._read(self._paths("parsed", "/part=quarantine"), REJECT_SCHEMA).select(
+        return self.read(self._paths("parsed", "/part=quarantine"), REJECT_SCHEMA).select(
             "file_name", "record_no", "reason", "xml"
         )
 
@@ -209,7 +209,7 @@ def process_batch(
             .alias("content"),
         )
     )
-    full, records = _framed(text, "<page>", END_TAG, 1024)
+    full, records = frame_with_state(text, "<page>", END_TAG, 1024)
     numbered = records.join(grown.select("file_name", "emitted"), "file_name").select(
         "file_name", (F.col("record_no") + F.col("emitted")).alias("record_no"), "xml"
     )
@@ -247,18 +247,18 @@ def process_batch(
     )
     combined = rows_part.unionByName(ends_part)
     _write(combined, out, "part")
-    batch_pages = state._read([f"{out}/part=pages"], PAGE_SCHEMA).select(*PAGE_COLUMNS)
+    batch_pages = state.read([f"{out}/part=pages"], PAGE_SCHEMA).select(*PAGE_COLUMNS)
     # every framed record is a page or a reject, so the highest record_no
     # written per file is the number of records emitted so far
     last_no = (
-        state._read([f"{out}/part=pages", f"{out}/part=quarantine"], "file_name string, record_no bigint")
+        state.read([f"{out}/part=pages", f"{out}/part=quarantine"], "file_name string, record_no bigint")
         .groupBy("file_name")
         .agg(F.max("record_no").alias("record_no"))
     )
 
     # resume after the last end tag of the framed text, in whole-chunk offsets
     ends = (
-        state._read([f"{out}/part=ends"], "file_name string, e_seq long, e_stop long, e_len long")
+        state.read([f"{out}/part=ends"], "file_name string, e_seq long, e_stop long, e_len long")
         .join(grown.select("file_name", "resume_seq", "resume_skip"), "file_name")
         .select(
             "file_name",
@@ -317,7 +317,7 @@ def process_batch(
 
 
 def _has(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.sinks.storage import _fs
+from dumpscope.sinks.storage import hadoop_fs
 from dumpscope.operators.infobox import (
     TEMPLATE_PATTERN,
     TOTAL,
@@ -80,12 +80,12 @@ def _run(spark, counts: DataFrame, state_dir: str, name: str) -> DataFrame:
 
 
 def _exists(spark, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def _create(spark, path: str, text: str) -> None:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     stream = fs.create(hpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
@@ -95,7 +95,7 @@ def _create(spark, path: str, text: str) -> None:
 
 def latest_result(spark: SparkSession, out: str, schema) -> DataFrame:
     """The result published by the newest committed micro-batch under ``out``."""
-    fs, hpath, jvm = _fs(spark, f"{out}/_published")
+    fs, hpath, jvm = hadoop_fs(spark, f"{out}/_published")
     names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
     if not names:
         return spark.createDataFrame([], schema)
