@@ -7,7 +7,9 @@ seq.  A record is framed once every chunk it spans is settled, and is then
 parsed once; unusable records go to the quarantine, usable pages feed the
 running counts and the current page table.
 
-Per file the job keeps a small progress row: how many chunks are settled,
+Running results are kept as per-batch deltas (counts, or the winning page
+per wiki and title) and merged when read, so a micro-batch never rewrites
+the whole result.  Per file the job keeps a small progress row: how many chunks are settled,
 where scanning resumes (just after the last end tag seen, where the scanner
 is always outside a record) and how many records it has emitted.  Each
 micro-batch frames only the text from the resume point through the newly
@@ -45,11 +47,6 @@ REJECT_SCHEMA = "file_name string, record_no bigint, reason string, xml string"
 COUNT_SCHEMA = "key string, n bigint"
 
 
-LATEST_SCHEMA = (
-    "wiki string, title string, file_name string, record_no bigint, revision_ts string,"
-    " categories array<string>, crosslanguages array<string>"
-)
-
 
 class DumpStreamState:
     """The committed state of one chunk stream, kept under ``state_dir``."""
@@ -116,10 +113,14 @@ class DumpStreamState:
         )
 
     def totals(self, report: str) -> DataFrame:
-        return self._latest(f"totals_{report}", COUNT_SCHEMA)
+        """key, n: the running counts, the sum of every committed batch's counts."""
+        deltas = self.read(self._paths(f"counts_{report}"), COUNT_SCHEMA)
+        return deltas.groupBy("key").agg(F.sum("n").cast("long").alias("n"))
 
-    def latest_pages(self) -> DataFrame:
-        return self._latest("latest", LATEST_SCHEMA)
+    def latest_pages(self, files: DataFrame) -> DataFrame:
+        """The current page per (wiki, title) over every committed batch's winners."""
+        candidates = self.read(self._paths("winners"), PAGE_SCHEMA).select(*PAGE_COLUMNS)
+        return latest_pages(candidates, files)
 
 
 def _grown_files(live: DataFrame, old: DataFrame) -> DataFrame:
@@ -303,15 +304,14 @@ def process_batch(
     )
     _write(keep.select("file_name", "seq", "content"), path("live"))
 
+    # each batch stores only its own contribution, so a batch costs what it
+    # brings, not the size of the results: counts add up, and the winner per
+    # (wiki, title) of all batches is the winner among the batches' winners
     for name, report in reports.items():
-        previous = state.totals(name)
-        fresh = report(batch_pages).toDF("key", "n")
-        totals = previous.unionByName(fresh).groupBy("key").agg(F.sum("n").cast("long").alias("n"))
-        _write(totals, path(f"totals_{name}"))
+        _write(report(batch_pages).toDF("key", "n"), path(f"counts_{name}"))
 
     if keep_latest:
-        previous = state.latest_pages().select(*PAGE_COLUMNS)
-        _write(latest_pages(previous.unionByName(batch_pages), files), path("latest"))
+        _write(latest_pages(batch_pages, files).select(*PAGE_COLUMNS), path("winners"))
 
     state.commit(batch_id, folders)
 

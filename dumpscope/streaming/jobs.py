@@ -60,7 +60,7 @@ def rejected_records_stream(spark: SparkSession, source_dir: str, files: DataFra
 
 def page_table_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str):
     """The current page table, one row per (wiki, title), upserted batch by batch."""
-    return run_dump_stream(spark, source_dir, files, state_dir, keep_latest=True).latest_pages()
+    return run_dump_stream(spark, source_dir, files, state_dir, keep_latest=True).latest_pages(files)
 
 
 def infobox_coverage_stream(spark: SparkSession, source_dir: str, state_dir: str):
