@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from dumpscope.operators import counts, infobox
 from dumpscope.operators.pages import page_table
 from dumpscope.sources import tables as src
@@ -9,6 +11,12 @@ from dumpscope.sources.records import frame_records
 from tests.conftest import data_dir
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # cached frames from other tests would replace parts of these plans
+    spark.catalog.clearCache()
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
