@@ -50,9 +50,6 @@ def _regex_literal(text: str) -> str:
     return "".join(c if c.isalnum() else "\\" + c for c in text)
 
 
-def distinct_chunks(segments: DataFrame) -> DataFrame:
-    """One row per ``(file_name, seq)``; repeated deliveries are identical copies."""
-    return segments.select("file_name", "seq", "content").dropDuplicates(["file_name", "seq"])
 
 
 def frame_records(
@@ -73,35 +70,6 @@ def frame_records(
     return frame_with_state(segments, start_tag, end_tag, block_chunks)[1]
 
 
-def last_end_tags(
-    segments: DataFrame,
-    start_tag: str = START_TAG,
-    end_tag: str = END_TAG,
-    block_chunks: int = DEFAULT_BLOCK_CHUNKS,
-) -> DataFrame:
-    """Per file, where the text after its last end tag begins.
-
-    Returns file_name, seq (the chunk where the last end tag starts), stop
-    (characters of that chunk up to and including the tag; larger than the
-    chunk when the tag runs into the next one) and chunk_chars (the chunk's
-    length).  Scanning may resume there in the "outside a record" state.
-    """
-    full = frame_with_state(segments, start_tag, end_tag, block_chunks)[0]
-    return (
-        full.filter(F.col("has_end"))
-        .groupBy("file_name")
-        .agg(
-            F.max_by(
-                F.struct(
-                    F.col("seq"),
-                    F.col("last_stop").alias("stop"),
-                    F.length("content").alias("chunk_chars"),
-                ),
-                F.col("seq"),
-            ).alias("e")
-        )
-        .select("file_name", "e.seq", "e.stop", "e.chunk_chars")
-    )
 
 
 def frame_with_state(segments, start_tag, end_tag, block_chunks):

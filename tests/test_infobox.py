@@ -57,6 +57,11 @@ def test_template_rows(lines):
     assert got == want
 
 
+def test_extract_templates(lines):
+    got = sorted(tuple(r) for r in infobox.extract_templates(lines).collect())
+    assert got == sorted(t for _, _, t in LINES if t is not None)
+
+
 def test_empty_input_gives_no_coverage_rows(spark):
     empty = spark.createDataFrame([], "file_name string, line_no long, line string")
     assert infobox.infobox_coverage(empty).count() == 0

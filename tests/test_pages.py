@@ -170,3 +170,23 @@ def test_approx_bounds(world):
             assert c not in heavy
     for c, est in heavy.items():
         assert abs(est - occ[c]) <= 0.001 * total
+
+
+def test_per_row_operators(world):
+    mp = world["model_pages"]
+    assert rows(counts.page_categories(world["pages"])) == sorted(
+        ((m["title"], c) for m in mp for c in m["categories"]), key=repr
+    )
+    assert rows(counts.page_crosslanguages(world["pages"])) == sorted(
+        ((m["title"], c) for m in mp for c in m["crosslanguages"]), key=repr
+    )
+    assert rows(counts.revision_days(world["pages"])) == sorted(
+        ((m["title"], m["revision_ts"].split("T", 1)[0]) for m in mp if m["revision_ts"] is not None), key=repr
+    )
+    dated = [m for m in mp if m["title"] is not None and day_date(m["revision_ts"])]
+    for rule, fn in (("ranges", recency.recency_buckets), ("literal", recency.recency_buckets_literal)):
+        want = sorted(
+            ((m["title"], (AS_OF - day_date(m["revision_ts"])).days,
+              bucket((AS_OF - day_date(m["revision_ts"])).days, rule)) for m in dated), key=repr
+        )
+        assert rows(fn(world["pages"], AS_OF)) == want

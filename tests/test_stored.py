@@ -61,6 +61,7 @@ def test_category_merge_over_runs(spark, scratch_dir):
     # and a rerun of everything leaves it unchanged
     again = stored.merge_category_totals(spark, spark.createDataFrame(a + b, SEG), state)
     assert sorted(tuple(r) for r in again.collect()) == model_counts(a + b)
+    assert sorted(tuple(r) for r in stored.read_category_totals(spark, state).collect()) == model_counts(a + b)
 
 
 def test_page_table_waves_and_latest_pages(spark, scratch_dir):
@@ -77,6 +78,9 @@ def test_page_table_waves_and_latest_pages(spark, scratch_dir):
     latest_dir = os.path.join(scratch_dir, "latest")
     stored.upsert_latest_pages(spark, seg, files, latest_dir)
     got = stored.upsert_latest_pages(spark, seg, files, latest_dir)  # a rerun changes nothing
+    assert sorted(map(tuple, stored.read_latest_pages(spark, latest_dir).collect()), key=repr) == sorted(
+        map(tuple, got.collect()), key=repr
+    )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, latest_pages(want, files).collect()), key=repr
     )
