@@ -157,6 +157,8 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 TOTALS_SCHEMA = "category string, n bigint"
 FILE_COUNTS_SCHEMA = "file_name string, category string, n bigint"
 MARKS_SCHEMA = "file_name string, chunks bigint"
+RUN_MARKS_SCHEMA = "file_name string, chunks bigint, run string"
+RUN_COUNTS_SCHEMA = "file_name string, category string, n bigint, run string"
 
 
 def merge_category_totals(spark: SparkSession, segments: DataFrame, state_dir: str) -> DataFrame:
@@ -166,7 +168,11 @@ def merge_category_totals(spark: SparkSession, segments: DataFrame, state_dir: s
     one recorded at its last merge, so reruns add nothing and a file whose
     chunks arrive over several runs ends up counted as if read whole: the
     totals receive the difference between the file's new and previous
-    counts.  Returns the current totals (category, n).
+    counts.  Each run writes the counts of its changed files, the per-file
+    marks (which run last counted each file) and the totals; it reads back
+    only the runs that last counted the files it recounts, so a run costs
+    what changed, not everything merged so far.  Returns the current totals
+    (category, n).
     """
     current = read_marker(spark, state_dir)
     base = f"{state_dir}/{current[1]}" if current else None
@@ -176,30 +182,43 @@ def merge_category_totals(spark: SparkSession, segments: DataFrame, state_dir: s
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(f"{base}/{name}")
 
-    marks_old = old("marks", MARKS_SCHEMA)
-    counts_old = old("file_counts", FILE_COUNTS_SCHEMA)
+    marks_old = old("marks", RUN_MARKS_SCHEMA)
     totals_old = old("totals", TOTALS_SCHEMA)
 
     marks_now = _file_marks(segments)
-    changed = marks_now.join(marks_old, ["file_name", "chunks"], "left_anti")
+    changed = marks_now.join(marks_old.select("file_name", "chunks"), ["file_name", "chunks"], "left_anti")
 
     v = (current[0] if current else 0) + 1
     folder = f"v={v:010d}-{uuid.uuid4().hex}"
     target = f"{state_dir}/{folder}"
 
-    # counts of the changed files, computed once and stored with the version
+    # counts of the changed files only, stored with this run
     seg = segments.join(changed.select("file_name"), "file_name", "left_semi")
     pages = pages_from_parsed(parse_records(frame_records(seg)))
     fresh = (
         pages.select("file_name", F.explode("categories").alias("category"))
         .groupBy("file_name", "category")
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("run", F.lit(folder))
     )
     fresh.write.mode("errorifexists").parquet(f"{target}/fresh")
-    fresh = spark.read.schema(FILE_COUNTS_SCHEMA).parquet(f"{target}/fresh")
+    fresh = spark.read.schema(RUN_COUNTS_SCHEMA).parquet(f"{target}/fresh")
 
+    # a changed file's previous counts live in the run that last counted it;
+    # only those runs' folders are read (one name per run, not per file)
     changed_names = changed.select("file_name")
-    retracted = counts_old.join(changed_names, "file_name", "left_semi")
+    earlier = marks_old.join(changed_names, "file_name", "left_semi")
+    runs = [r["run"] for r in earlier.select("run").distinct().collect()]
+    if runs:
+        # rows carry the run that wrote them, so a file counted in several
+        # earlier runs contributes only the counts of its latest one
+        retracted = (
+            spark.read.schema(RUN_COUNTS_SCHEMA)
+            .parquet(*[f"{state_dir}/{run}/fresh" for run in runs])
+            .join(earlier.select("file_name", "run"), ["file_name", "run"], "left_semi")
+        )
+    else:
+        retracted = spark.createDataFrame([], RUN_COUNTS_SCHEMA)
     delta = fresh.select("category", "n").unionByName(
         retracted.select("category", (-F.col("n")).alias("n"))
     )
@@ -209,11 +228,8 @@ def merge_category_totals(spark: SparkSession, segments: DataFrame, state_dir: s
         .agg(F.sum("n").cast("long").alias("n"))
         .filter(F.col("n") != 0)
     )
-    counts_old.join(changed_names, "file_name", "left_anti").unionByName(fresh).write.mode(
-        "errorifexists"
-    ).parquet(f"{target}/file_counts")
     marks_old.join(changed_names, "file_name", "left_anti").unionByName(
-        marks_now.join(changed_names, "file_name", "left_semi")
+        marks_now.join(changed_names, "file_name", "left_semi").withColumn("run", F.lit(folder))
     ).write.mode("errorifexists").parquet(f"{target}/marks")
     totals.write.mode("errorifexists").parquet(f"{target}/totals")
     write_marker(spark, state_dir, v, folder)

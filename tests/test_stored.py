@@ -58,6 +58,13 @@ def test_category_merge_over_runs(spark, scratch_dir):
     # run 3: everything
     got = stored.merge_category_totals(spark, spark.createDataFrame(a + b, SEG), state)
     assert sorted(tuple(r) for r in got.collect()) == model_counts(a + b)
+    # file B grows again and a new file C arrives in pieces, so one run recounts
+    # B (counted before in two runs) and C (counted in one) together
+    c = chunks("enwiki-3.xml", PAGES_A.replace("c", "q"))
+    stored.merge_category_totals(spark, spark.createDataFrame(a + b[:-2] + c[:5], SEG), state)
+    got = stored.merge_category_totals(spark, spark.createDataFrame(a + b + c, SEG), state)
+    assert sorted(tuple(r) for r in got.collect()) == model_counts(a + b + c)
+    a, b = a + c, b
     # and a rerun of everything leaves it unchanged
     again = stored.merge_category_totals(spark, spark.createDataFrame(a + b, SEG), state)
     assert sorted(tuple(r) for r in again.collect()) == model_counts(a + b)
