@@ -38,6 +38,7 @@ def pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def template_rows_of(spark: SparkSession, base: str) -> DataFrame:
+    """The extract rows naming a template, with the wiki of their file."""
     return infobox.template_rows(src.infobox_lines(spark, base), src.dump_files(spark, base))
 
 
@@ -48,6 +49,7 @@ def _stored(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
 
 
 def _report(spark, df, name, key, value, sep, out_dir) -> DataFrame:
+    """Store a report's table once, write it as key-sorted text and continue from the stored copy."""
     folder = out_dir or new_work_dir(spark, name)
     result = _stored(spark, df, f"{folder}/result")
     write_report(result, f"{folder}/report", key, value, sep)
@@ -89,6 +91,7 @@ def rejected_records(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Unusable dump records per file and reason, to pick deliveries that need a new export."""
     rejects = rejects_from_parsed(parse_records(frame_records(src.dump_segments(spark, base))))
     return checks.reject_reason_counts(rejects)
 
@@ -96,6 +99,7 @@ def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
 def page_recency_rows(
     spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, rule: str = DEFAULT_RULE
 ) -> DataFrame:
+    """Every dated, titled page with its age in days at ``as_of`` and its bucket under ``rule``."""
     return recency.page_recency_rows(pages(spark, base), as_of, rule).select(
         "file_name", "record_no", "title", "age_days", "bucket"
     )
@@ -113,6 +117,7 @@ def category_count_report(spark: SparkSession, base: str, out_dir: str | None =
 
 
 def crosslanguage_count_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Occurrences per cross-language value over usable pages; writes 'value,n' lines."""
     folder = out_dir or new_work_dir(spark, "crosslanguage_count_report")
     p = _parsed_once(spark, base, folder)
     df = counts.crosslanguage_counts(p)
@@ -122,6 +127,7 @@ def crosslanguage_count_report(spark: SparkSession, base: str, out_dir: str | No
 def crosslanguage_histogram_report(
     spark: SparkSession, base: str, out_dir: str | None = None
 ) -> DataFrame:
+    """Each cross-language value's count drawn as a bar of ']'; writes 'value,bar' lines."""
     folder = out_dir or new_work_dir(spark, "crosslanguage_histogram_report")
     p = _parsed_once(spark, base, folder)
     df = counts.crosslanguage_histogram(p)
@@ -129,6 +135,7 @@ def crosslanguage_histogram_report(
 
 
 def revision_day_count_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Pages per raw revision day (text before 'T'); writes 'day,n' lines."""
     folder = out_dir or new_work_dir(spark, "revision_day_count_report")
     p = _parsed_once(spark, base, folder)
     df = counts.revision_day_counts(p)
@@ -138,6 +145,7 @@ def revision_day_count_report(spark: SparkSession, base: str, out_dir: str | Non
 def recency_page_list_report(
     spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
+    """Titles per age bucket under the intended day ranges; writes 'bucket,titles' lines."""
     folder = out_dir or new_work_dir(spark, "recency_page_list_report")
     rows = recency.page_recency_rows(_parsed_once(spark, base, folder), as_of, "ranges")
     df = recency.recency_page_lists(rows)
@@ -147,6 +155,7 @@ def recency_page_list_report(
 def recency_page_list_literal_report(
     spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
+    """Titles per age bucket with the single-day middle buckets; writes 'bucket,titles' lines."""
     folder = out_dir or new_work_dir(spark, "recency_page_list_literal_report")
     rows = recency.page_recency_rows(_parsed_once(spark, base, folder), as_of, "literal")
     df = recency.recency_page_lists(rows)
@@ -154,6 +163,7 @@ def recency_page_list_literal_report(
 
 
 def infobox_coverage_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Extract lines with a named infobox, with a nameless one, and all lines; writes 'label<TAB>n'."""
     df = infobox.infobox_coverage(src.infobox_lines(spark, base))
     return _report(spark, df, "infobox_coverage_report", "label", "n", "\t", out_dir)
 
@@ -161,6 +171,7 @@ def infobox_coverage_report(spark: SparkSession, base: str, out_dir: str | None
 def template_page_index_report(
     spark: SparkSession, base: str, out_dir: str | None = None
 ) -> DataFrame:
+    """Titles of the extract lines naming each template; writes 'template<TAB>titles'."""
     df = infobox.template_page_index(infobox.template_rows(src.infobox_lines(spark, base)))
     return _report(spark, df, "template_page_index_report", "template", "titles", "\t", out_dir)
 
@@ -205,46 +216,57 @@ def dump_profile_reports(
 
 
 def category_counts_by_wiki(spark, base):
+    """Category occurrences per wiki, plus a wiki-NULL total row per category."""
     return counts.category_counts_by_wiki(pages(spark, base))
 
 
 def category_page_counts(spark, base):
+    """Distinct pages listing each category next to its occurrence count."""
     return counts.category_page_counts(pages(spark, base))
 
 
 def crosslanguage_counts_by_wiki(spark, base):
+    """Cross-language value occurrences per wiki of the linking page."""
     return counts.crosslanguage_counts_by_wiki(pages(spark, base))
 
 
 def crosslanguage_coverage_by_wiki(spark, base):
+    """Pages, pages with at least one cross-language link, and links, per wiki."""
     return counts.crosslanguage_coverage_by_wiki(pages(spark, base))
 
 
 def crosslanguage_language_names(spark, base):
+    """Cross-language counts labelled with the language name of an exact wiki code."""
     return counts.crosslanguage_language_names(pages(spark, base), src.wikis(spark, base))
 
 
 def crosslanguage_pair_counts(spark, base):
+    """Links from each wiki's language to each cross-language value."""
     return counts.crosslanguage_pair_counts(pages(spark, base), src.wikis(spark, base))
 
 
 def uncategorized_pages_by_wiki(spark, base):
+    """Pages and pages without any category, per wiki."""
     return counts.uncategorized_pages_by_wiki(pages(spark, base))
 
 
 def top_categories(spark, base, k: int = 100):
+    """The k most used categories, ranked by occurrences then by name."""
     return counts.top_categories(pages(spark, base), k)
 
 
 def revision_day_counts_by_wiki(spark, base):
+    """Pages per wiki and raw revision day."""
     return counts.revision_day_counts_by_wiki(pages(spark, base))
 
 
 def revision_month_counts(spark, base):
+    """Pages per revision year and month with year totals and a grand total."""
     return counts.revision_month_counts(pages(spark, base))
 
 
 def _dump_date_range(files: DataFrame):
+    """The oldest and newest dump date of the manifest's page dumps."""
     row = files.filter(F.col("kind") == "pages").agg(
         F.min("dump_date").alias("d1"), F.max("dump_date").alias("d2")
     ).first()
@@ -262,27 +284,33 @@ def category_count_changes(spark, base, d1=None, d2=None):
 
 
 def recency_bucket_counts(spark, base, as_of=DEFAULT_AS_OF, rule: str = DEFAULT_RULE):
+    """Pages per wiki and age bucket, plus wiki-NULL totals per bucket."""
     rows = recency.page_recency_rows(pages(spark, base), as_of, rule)
     return recency.recency_bucket_counts(rows)
 
 
 def category_recency_counts(spark, base, as_of=DEFAULT_AS_OF):
+    """Dated, titled pages listing each category, per age bucket."""
     return recency.category_recency_counts(pages(spark, base), as_of)
 
 
 def category_revision_span(spark, base):
+    """Earliest and latest valid revision date among each category's pages."""
     return recency.category_revision_span(pages(spark, base))
 
 
 def category_title_index(spark, base):
+    """Titles of the titled pages carrying each category (inverted index)."""
     return titles.category_title_index(pages(spark, base))
 
 
 def duplicate_page_titles(spark, base):
+    """Titles held by several pages of one wiki, with the files holding them."""
     return titles.duplicate_page_titles(pages(spark, base))
 
 
 def title_case_conflicts(spark, base):
+    """Titles of one wiki equal after Unicode NFC and lower-casing."""
     return titles.title_case_conflicts(pages(spark, base))
 
 
@@ -307,30 +335,37 @@ def page_latest_revision(spark: SparkSession, base: str, table_dir: str | None =
 
 
 def infobox_template_rows(spark, base):
+    """Title and template of every extract line naming a template (the long form)."""
     return template_rows_of(spark, base)
 
 
 def nameless_infobox_lines(spark, base):
+    """Extract lines whose infobox names no template, for editors to fix."""
     return infobox.nameless_infobox_lines(src.infobox_lines(spark, base))
 
 
 def template_counts(spark, base):
+    """Extract lines naming each template."""
     return infobox.template_counts(infobox.template_rows(src.infobox_lines(spark, base)))
 
 
 def template_counts_by_wiki(spark, base):
+    """Template use per wiki, plus wiki-NULL totals per template."""
     return infobox.template_counts_by_wiki(template_rows_of(spark, base))
 
 
 def infobox_coverage_by_wiki(spark, base):
+    """The infobox coverage counts split by wiki."""
     return infobox.infobox_coverage_by_wiki(src.infobox_lines(spark, base), src.dump_files(spark, base))
 
 
 def template_name_variants(spark, base):
+    """Template names spelled several ways that differ only in case, '_' or white space."""
     return infobox.template_name_variants(infobox.template_rows(src.infobox_lines(spark, base)))
 
 
 def infobox_line_quality(spark, base):
+    """Per extract file: lines, NULL and blank lines, lines without an infobox, longest line."""
     return infobox.infobox_line_quality(src.infobox_lines(spark, base))
 
 
@@ -349,14 +384,17 @@ def dump_file_check(spark, base, out_dir: str | None = None):
 
 
 def orphan_infobox_lines(spark, base):
+    """Extract rows whose title matches no page of the same wiki."""
     return relate.orphan_infobox_lines(template_rows_of(spark, base), pages(spark, base))
 
 
 def pages_without_infobox(spark, base):
+    """Titles of dump pages that no extract line names, per wiki."""
     return relate.pages_without_infobox(pages(spark, base), template_rows_of(spark, base))
 
 
 def template_category_counts(spark, base):
+    """Pages carrying each (template, category) pair, matching extract rows to pages by title."""
     return relate.template_category_counts(pages(spark, base), template_rows_of(spark, base))
 
 
@@ -375,20 +413,25 @@ def template_suggestion(spark, base, out_dir: str | None = None):
 
 
 def approx_category_page_counts(spark, base):
+    """Estimated distinct pages per category from HLL sketches (exact for small counts)."""
     return approx.approx_category_page_counts(pages(spark, base))
 
 
 def approx_distinct_titles_by_wiki(spark, base):
+    """Estimated distinct titles per wiki from HLL sketches."""
     return approx.approx_distinct_titles_by_wiki(pages(spark, base))
 
 
 def approx_page_age_quantiles(spark, base, as_of=DEFAULT_AS_OF):
+    """Approximate median and 90th percentile of page age per wiki."""
     return approx.approx_page_age_quantiles(recency.page_recency_rows(pages(spark, base), as_of))
 
 
 def approx_heavy_categories(spark, base):
+    """Categories holding at least 1% of all occurrences, from Misra-Gries summaries."""
     return approx.approx_heavy_categories(pages(spark, base))
 
 
 def approx_top_templates(spark, base):
+    """The twenty most used templates, from Misra-Gries summaries."""
     return approx.approx_top_templates(infobox.template_rows(src.infobox_lines(spark, base)))
