@@ -79,6 +79,11 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
+def parse_pages(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Usable pages of framed records (file_name, record_no, xml), parsed once."""
+    return pages_from_parsed(parse_records(records), files)
+
+
 def page_table(segments: DataFrame, files: DataFrame) -> DataFrame:
     """Frame and parse dump chunks into the page table (file_name, record_no, wiki, ...)."""
     return pages_from_parsed(parse_records(frame_records(segments)), files)

@@ -81,6 +81,17 @@ def test_page_table(world):
     assert rows(world["pages"]) == want
 
 
+def test_parse_pages_of_records(spark):
+    from dumpscope.operators.pages import parse_pages
+
+    # made-up records: one page, one malformed record
+    records = spark.createDataFrame(
+        [("a-1.xml", 1, CASES[0]), ("a-1.xml", 2, CASES[10])], "file_name string, record_no long, xml string"
+    )
+    got = [tuple(r) for r in parse_pages(records).collect()]
+    assert got == [("a-1.xml", 1, "A", None, ["A", "A"], [])]
+
+
 def test_rejects_and_law(world):
     want = sorted(((m["file_name"], m["record_no"], m["reason"], m["xml"]) for m in world["model"] if m["reason"]), key=repr)
     assert rows(rejects_from_parsed(world["parsed"])) == want
