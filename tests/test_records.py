@@ -63,3 +63,23 @@ def test_delivered_tables_match_sequential_scan(spark, scale):
     # a different cut of the same text and a small block size give the same records
     texts = files_text(rows)
     assert run(spark, rechunk(texts, 997), block_chunks=3) == expected
+
+
+# made-up fragments that make tags, near-tags and junk when strung together
+PIECES = ["<page>", "</page>", "<pa", "ge>", "</pa", "<page id=\"1\">", "x", "yz ", "\n", "<", ">", "/", "é"]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_texts_and_cuts(spark, seed):
+    rnd = random.Random(seed)
+    rows = []
+    for f in range(30):
+        text = "".join(rnd.choice(PIECES) for _ in range(rnd.randint(0, 400)))
+        size = rnd.randint(6, 40)
+        cut = [(f"f{f}.xml", i // size, text[i : i + size]) for i in range(0, len(text), size)]
+        if cut and rnd.random() < 0.3:
+            cut.pop(rnd.randrange(len(cut)))  # a lost chunk
+        cut += rnd.sample(cut, min(len(cut), rnd.randint(0, 3)))  # repeated deliveries
+        rows += cut
+    rnd.shuffle(rows)
+    assert run(spark, rows, block_chunks=rnd.choice([1, 2, 3, 7, 1024])) == frame_rows(rows)
