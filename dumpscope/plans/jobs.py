@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpscope.operators import approx, checks, counts, infobox, recency, relate, titles
-from dumpscope.operators.pages import page_table, parse_records, rejects_from_parsed
+from dumpscope.operators.pages import page_table, parse_pages, parse_records, rejects_from_parsed
 from dumpscope.sinks import tables as stored
 from dumpscope.sinks.reports import write_report
 from dumpscope.sinks.storage import new_work_dir
@@ -33,7 +33,12 @@ DEFAULT_RULE = "ranges"
 
 
 def pages(spark: SparkSession, base: str) -> DataFrame:
-    """The page table, framed and parsed from the dump chunks on the fly."""
+    """The page table without the wiki column, framed and parsed on the fly."""
+    return parse_pages(frame_records(src.dump_segments(spark, base)))
+
+
+def wiki_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The page table with each page's wiki (joined from the manifest)."""
     return page_table(src.dump_segments(spark, base), src.dump_files(spark, base))
 
 
@@ -217,7 +222,7 @@ def dump_profile_reports(
 
 def category_counts_by_wiki(spark, base):
     """Category occurrences per wiki, plus a wiki-NULL total row per category."""
-    return counts.category_counts_by_wiki(pages(spark, base))
+    return counts.category_counts_by_wiki(wiki_pages(spark, base))
 
 
 def category_page_counts(spark, base):
@@ -227,12 +232,12 @@ def category_page_counts(spark, base):
 
 def crosslanguage_counts_by_wiki(spark, base):
     """Cross-language value occurrences per wiki of the linking page."""
-    return counts.crosslanguage_counts_by_wiki(pages(spark, base))
+    return counts.crosslanguage_counts_by_wiki(wiki_pages(spark, base))
 
 
 def crosslanguage_coverage_by_wiki(spark, base):
     """Pages, pages with at least one cross-language link, and links, per wiki."""
-    return counts.crosslanguage_coverage_by_wiki(pages(spark, base))
+    return counts.crosslanguage_coverage_by_wiki(wiki_pages(spark, base))
 
 
 def crosslanguage_language_names(spark, base):
@@ -242,12 +247,12 @@ def crosslanguage_language_names(spark, base):
 
 def crosslanguage_pair_counts(spark, base):
     """Links from each wiki's language to each cross-language value."""
-    return counts.crosslanguage_pair_counts(pages(spark, base), src.wikis(spark, base))
+    return counts.crosslanguage_pair_counts(wiki_pages(spark, base), src.wikis(spark, base))
 
 
 def uncategorized_pages_by_wiki(spark, base):
     """Pages and pages without any category, per wiki."""
-    return counts.uncategorized_pages_by_wiki(pages(spark, base))
+    return counts.uncategorized_pages_by_wiki(wiki_pages(spark, base))
 
 
 def top_categories(spark, base, k: int = 100):
@@ -257,7 +262,7 @@ def top_categories(spark, base, k: int = 100):
 
 def revision_day_counts_by_wiki(spark, base):
     """Pages per wiki and raw revision day."""
-    return counts.revision_day_counts_by_wiki(pages(spark, base))
+    return counts.revision_day_counts_by_wiki(wiki_pages(spark, base))
 
 
 def revision_month_counts(spark, base):
@@ -285,7 +290,7 @@ def category_count_changes(spark, base, d1=None, d2=None):
 
 def recency_bucket_counts(spark, base, as_of=DEFAULT_AS_OF, rule: str = DEFAULT_RULE):
     """Pages per wiki and age bucket, plus wiki-NULL totals per bucket."""
-    rows = recency.page_recency_rows(pages(spark, base), as_of, rule)
+    rows = recency.page_recency_rows(wiki_pages(spark, base), as_of, rule)
     return recency.recency_bucket_counts(rows)
 
 
@@ -306,12 +311,12 @@ def category_title_index(spark, base):
 
 def duplicate_page_titles(spark, base):
     """Titles held by several pages of one wiki, with the files holding them."""
-    return titles.duplicate_page_titles(pages(spark, base))
+    return titles.duplicate_page_titles(wiki_pages(spark, base))
 
 
 def title_case_conflicts(spark, base):
     """Titles of one wiki equal after Unicode NFC and lower-casing."""
-    return titles.title_case_conflicts(pages(spark, base))
+    return titles.title_case_conflicts(wiki_pages(spark, base))
 
 
 # ----------------------------------------------------------- stored tables
@@ -385,17 +390,17 @@ def dump_file_check(spark, base, out_dir: str | None = None):
 
 def orphan_infobox_lines(spark, base):
     """Extract rows whose title matches no page of the same wiki."""
-    return relate.orphan_infobox_lines(template_rows_of(spark, base), pages(spark, base))
+    return relate.orphan_infobox_lines(template_rows_of(spark, base), wiki_pages(spark, base))
 
 
 def pages_without_infobox(spark, base):
     """Titles of dump pages that no extract line names, per wiki."""
-    return relate.pages_without_infobox(pages(spark, base), template_rows_of(spark, base))
+    return relate.pages_without_infobox(wiki_pages(spark, base), template_rows_of(spark, base))
 
 
 def template_category_counts(spark, base):
     """Pages carrying each (template, category) pair, matching extract rows to pages by title."""
-    return relate.template_category_counts(pages(spark, base), template_rows_of(spark, base))
+    return relate.template_category_counts(wiki_pages(spark, base), template_rows_of(spark, base))
 
 
 def template_suggestion(spark, base, out_dir: str | None = None):
@@ -419,12 +424,12 @@ def approx_category_page_counts(spark, base):
 
 def approx_distinct_titles_by_wiki(spark, base):
     """Estimated distinct titles per wiki from HLL sketches."""
-    return approx.approx_distinct_titles_by_wiki(pages(spark, base))
+    return approx.approx_distinct_titles_by_wiki(wiki_pages(spark, base))
 
 
 def approx_page_age_quantiles(spark, base, as_of=DEFAULT_AS_OF):
     """Approximate median and 90th percentile of page age per wiki."""
-    return approx.approx_page_age_quantiles(recency.page_recency_rows(pages(spark, base), as_of))
+    return approx.approx_page_age_quantiles(recency.page_recency_rows(wiki_pages(spark, base), as_of))
 
 
 def approx_heavy_categories(spark, base):
