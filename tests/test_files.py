@@ -48,3 +48,14 @@ def test_scan_lines_and_classify(spark, scratch_dir):
     lines = scan_lines(spark, path)
     got = sorted((r["line"], r["has_template"]) for r in infobox.classify_infoboxes(lines).collect())
     assert got == [("", True), ("A,{{Infobox film|x}}", True), ("B,{{Infobox|x}}", False)]
+
+
+def test_scan_tagged_records_reads_compressed_files(spark, scratch_dir):
+    import gzip
+
+    path = os.path.join(scratch_dir, "gz")
+    os.makedirs(path)
+    with gzip.open(os.path.join(path, "enwiki-1.xml.gz"), "wt", encoding="utf-8") as f:
+        f.write(XML)
+    got = sorted(r["xml"] for r in scan_tagged_records(spark, path).collect())
+    assert got == sorted(frame_text(XML))
