@@ -62,3 +62,24 @@ def test_stream_resumes_after_a_batch_dies_before_its_commit(spark, scratch_dir,
     got = streams.category_counts_stream(spark, source, files, state)
     want = category_counts(page_table(spark.createDataFrame(a + b, SEG), files))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_category_merge_resumes_after_a_run_dies_before_its_marker(spark, scratch_dir, monkeypatch):
+    from dumpscope.sinks import tables as tables_module
+    from tests.test_stored import model_counts
+
+    a = chunks("enwiki-1.xml", PAGES_A)
+    b = chunks("dewiki-2.xml", PAGES_B)
+    state = os.path.join(scratch_dir, "totals")
+    stored.merge_category_totals(spark, spark.createDataFrame(a + b[:4], SEG), state)
+    real = tables_module.write_marker
+
+    def crash(*args, **kwargs):
+        raise Stop("killed before the run was marked current")
+
+    monkeypatch.setattr(tables_module, "write_marker", crash)
+    with pytest.raises(Stop):
+        stored.merge_category_totals(spark, spark.createDataFrame(a + b, SEG), state)
+    monkeypatch.setattr(tables_module, "write_marker", real)
+    got = stored.merge_category_totals(spark, spark.createDataFrame(a + b, SEG), state)
+    assert sorted(tuple(r) for r in got.collect()) == model_counts(a + b)
