@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.llm import bpe, decontaminate, language, quality, secrets
+from dumpscope.llm import bpe, decontaminate, language, neardup, quality, secrets
 from dumpscope.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -107,3 +107,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         decontaminate.contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same text, and the one of each to keep."""
+    return neardup.near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))

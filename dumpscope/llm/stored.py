@@ -1,0 +1,14 @@
+"""Intermediate tables in the cluster's shared folder, so that a lost executor costs no rerun."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dumpscope.sinks.storage import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a new name in the shared folder and read it back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
