@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.llm import bpe, decontaminate, language, neardup, quality, secrets
+from dumpscope.llm import bpe, decontaminate, language, lm, neardup, quality, secrets
 from dumpscope.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -112,3 +112,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same text, and the one of each to keep."""
     return neardup.near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a word-pair model of all documents predicts each of them."""
+    return lm.score_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))
