@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.llm import bpe, decontaminate, language, lm, neardup, quality, secrets
+from dumpscope.llm import bpe, decontaminate, language, lm, neardup, passages, quality, secrets
 from dumpscope.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -117,3 +117,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well a word-pair model of all documents predicts each of them."""
     return lm.score_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    removed = passages.remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return removed.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
