@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.llm import bpe, decontaminate, language, lm, neardup, passages, quality, secrets
+from dumpscope.llm import bpe, decontaminate, language, lm, neardup, passages, quality, secrets, webtext
 from dumpscope.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -123,3 +123,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     removed = passages.remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
     return removed.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = webtext.extract(read_table(spark, folder, "pages", ["page_id", "url", "html"]))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
