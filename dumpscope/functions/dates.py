@@ -21,6 +21,9 @@ OLDEST_AGE = 1826
 
 RULES = ("ranges", "literal")
 
+# The only limit of the day rule: what the DATE type can hold.
+LAST_YEAR = 5_000_000
+
 _DAY_PATTERN = r"^(\d+)-(\d+)-(\d+)"
 
 
@@ -40,9 +43,9 @@ def revision_date(ts: Column) -> Column:
     day = revision_day(ts)
     parts = [F.regexp_extract(day, _DAY_PATTERN, i) for i in (1, 2, 3)]
     ok = day.rlike(_DAY_PATTERN)
-    # bound the digit runs so that the arithmetic below cannot overflow
     y, m, d = (p.try_cast("int") for p in parts)
-    valid = ok & y.between(1, 9999) & m.between(0, 1200000) & d.between(0, 100000000)
+    # a DATE counts days in an int, which ends shortly after year 5,800,000
+    valid = ok & (y + m / 12 + d / 365 < LAST_YEAR)
     base = F.make_date(F.when(valid, y), F.lit(1), F.lit(1))
     return F.when(valid, F.date_add(F.add_months(base, m - 1), d - 1))
 

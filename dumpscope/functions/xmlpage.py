@@ -41,7 +41,7 @@ class _Page:
 
     __slots__ = (
         "depth", "title", "has_revision", "in_first_revision", "timestamp",
-        "categories", "crosslanguages", "capture_depth", "capture", "target",
+        "categories", "crosslanguages", "capture_depth", "capture", "target", "namespaces",
     )
 
     def __init__(self):
@@ -55,9 +55,14 @@ class _Page:
         self.capture_depth = 0
         self.capture = None
         self.target = None
+        # default namespace at each depth; only elements in none are matched
+        self.namespaces = [""]
 
-    def start(self, name, _attrs):
+    def start(self, name, attrs):
         self.depth += 1
+        self.namespaces.append(attrs.get("xmlns", self.namespaces[-1]))
+        if self.namespaces[-1]:
+            return
         if self.depth == 2:
             if name == "title" and self.title is None:
                 self._begin("title")
@@ -98,6 +103,7 @@ class _Page:
         if self.depth == 2 and self.in_first_revision:
             self.in_first_revision = False
         self.depth -= 1
+        self.namespaces.pop()
 
 
 def parse_page(xml: str):

@@ -18,6 +18,8 @@ from dumpscope.functions.sketches import frequent_items
 # standard error (the bound asked for is 5%); 2^16 give about 0.4% (bound 2%).
 PAGE_SKETCH_LG_K = 14
 TITLE_SKETCH_LG_K = 16
+# Page counts up to this are exact.
+EXACT_PAGES = 100
 # Misra-Gries counters per summary: estimates are within N / 2001 of the truth.
 FREQUENT_ITEM_COUNTERS = 2000
 
@@ -25,9 +27,12 @@ FREQUENT_ITEM_COUNTERS = 2000
 def approx_category_page_counts(pages: DataFrame, lg_k: int = PAGE_SKETCH_LG_K) -> DataFrame:
     """category, pages_est: estimated number of distinct pages listing each category."""
     page_id = F.concat_ws("\u0000", F.col("file_name"), F.col("record_no").cast("string"))
-    rows = pages.select(page_id.alias("page"), F.explode("categories").alias("category"))
+    rows = pages.select(page_id.alias("page"), F.explode(F.array_distinct("categories")).alias("category"))
+    n = F.count(F.lit(1))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("page", lg_k))
+    # each page gives a category one row, so small groups need no estimate
     return rows.groupBy("category").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("page", lg_k)).cast("double").alias("pages_est")
+        F.when(n <= EXACT_PAGES, n).otherwise(estimate).cast("double").alias("pages_est")
     )
 
 
@@ -37,7 +42,8 @@ def approx_distinct_titles_by_wiki(pages: DataFrame, lg_k: int = TITLE_SKETCH_LG
         pages.filter(F.col("title").isNotNull())
         .groupBy("wiki")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("title", lg_k))
+            # sketches ignore the empty string, so every title gets a prefix
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "title"), lg_k))
             .cast("double")
             .alias("titles_est")
         )

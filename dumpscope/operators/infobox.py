@@ -33,11 +33,11 @@ TEMPLATE_PATTERN = (
 )
 
 # Trim characters U+0000 through U+0020 at both ends.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def trim_controls(c):
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.btrim(c, F.lit(_EDGE_CONTROL))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def infobox_line_quality(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum((~present).cast("long")).alias("null_lines"),
-        F.sum((present & line.rlike(r"^[\x00-\x20]*$")).cast("long")).alias("blank_lines"),
+        F.sum((present & (trim_controls(line) == "")).cast("long")).alias("blank_lines"),
         F.sum((present & ~line.contains("{{Infobox")).cast("long")).alias("no_infobox"),
         F.coalesce(F.max(F.length(line)), F.lit(0)).cast("long").alias("max_chars"),
     )

@@ -112,7 +112,9 @@ def page_and_reject_rows(parsed: DataFrame, files: DataFrame) -> DataFrame:
                                                       F.col("reason").alias("reason"),
                                                       F.col("xml").alias("xml"))),
     )
-    rows = with_wiki(parsed, files).select(*PAGE_COLUMNS, F.explode(entries).alias("e")).filter(
+    # only rejects keep their text, so the join below never moves that of usable pages
+    slim = parsed.withColumn("xml", F.when(F.col("reason").isNotNull(), F.col("xml")))
+    rows = with_wiki(slim, files).select(*PAGE_COLUMNS, F.explode(entries).alias("e")).filter(
         F.col("e").isNotNull()
     )
     as_page = F.col("e.part") == "pages"

@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/dumpscope/{name}-{uuid.uuid4().hex}"
@@ -66,12 +65,23 @@ def read_marker(spark: SparkSession, table: str) -> tuple[int, str] | None:
     return int(names[-1]), folder
 
 
-def write_marker(spark: SparkSession, table: str, version: int, folder: str) -> None:
-    """Make ``folder`` current by creating the marker of ``version`` (never overwritten)."""
-    fs, hpath, _ = hadoop_fs(spark, f"{table}/{MARKER}/{version:010d}")
-    out = fs.create(hpath, False)
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the file ``path`` with ``text``, whole or not at all; an existing file is an error."""
+    fs, target, jvm = hadoop_fs(spark, path)
+    folder = target.getParent()
+    draft = jvm.org.apache.hadoop.fs.Path(folder.getParent(), f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
-        out.write(bytearray(folder.encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    fs.mkdirs(folder)
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def write_marker(spark: SparkSession, table: str, version: int, folder: str) -> None:
+    """Make ``folder`` current by creating the marker of ``version`` (never overwritten)."""
+    commit_text(spark, f"{table}/{MARKER}/{version:010d}", folder)
 

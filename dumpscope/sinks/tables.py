@@ -20,7 +20,7 @@ from dumpscope.operators.pages import (
     parse_records,
 )
 from dumpscope.operators.titles import latest_pages
-from dumpscope.sinks.storage import hadoop_fs, path_exists, read_marker, write_marker
+from dumpscope.sinks.storage import commit_text, hadoop_fs, path_exists, read_marker, write_marker
 from dumpscope.sources.records import frame_records
 
 PAGE_SCHEMA = (
@@ -65,7 +65,9 @@ def build_page_table(
     """
     plans = f"{table_dir}/_waves"
     done = set(_list_names(spark, f"{table_dir}/_done"))
-    planned = [n for n in _list_names(spark, plans) if n.isdigit()]
+    # a plan that was cut short has no _SUCCESS file; its files are planned anew
+    begun = [n for n in _list_names(spark, plans) if n.isdigit()]
+    planned = [n for n in begun if path_exists(spark, f"{plans}/{n}/_SUCCESS")]
     pending = [n for n in planned if n not in done]
 
     delivered = segments.select("file_name").distinct()
@@ -74,7 +76,7 @@ def build_page_table(
         fresh = delivered.join(known, "file_name", "left_anti")
     else:
         fresh = delivered
-    next_wave = int(planned[-1]) + 1 if planned else 1
+    next_wave = int(begun[-1]) + 1 if begun else 1
     n_fresh = fresh.count()
     n_waves = -(-n_fresh // files_per_wave)
     # files are spread over the new waves by a hash of their name
@@ -92,12 +94,7 @@ def build_page_table(
         seg = segments.join(F.broadcast(wave_files), "file_name", "left_semi")
         folder = f"wave={name}-{uuid.uuid4().hex}"
         write_parsed(seg, files, f"{table_dir}/data/{folder}")
-        fs, hpath, _ = hadoop_fs(spark, f"{table_dir}/_done/{name}")
-        out = fs.create(hpath, False)
-        try:
-            out.write(bytearray(folder.encode("utf-8")))
-        finally:
-            out.close()
+        commit_text(spark, f"{table_dir}/_done/{name}", folder)
     return len(pending)
 
 

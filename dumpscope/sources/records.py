@@ -128,7 +128,11 @@ def frame_with_state(segments, start_tag, end_tag, block_chunks):
                 F.substring(F.concat("content", "look_local"), 1, look_len), F.col("seq")
             ).alias("head")
         )
-        .withColumn("next_head", F.lead("head").over(by_file))
+        # short chunks may leave less than a tag in a block, so several may be needed
+        .withColumn(
+            "next_head",
+            F.concat_ws("", F.collect_list("head").over(by_file.rowsBetween(1, look_len))),
+        )
         .select("file_name", "blk", "next_head")
     )
 

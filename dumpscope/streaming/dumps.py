@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from dumpscope.operators.pages import PAGE_COLUMNS, page_and_reject_rows, parse_records
 from dumpscope.operators.titles import latest_pages
-from dumpscope.sinks.storage import hadoop_fs
+from dumpscope.sinks.storage import commit_text, hadoop_fs
 from dumpscope.sources.records import END_TAG, frame_with_state
 
 SEGMENT_SCHEMA = "file_name string, seq int, content string, loaded_at timestamp_ntz"
@@ -77,12 +77,7 @@ class DumpStreamState:
         return bool(fs.exists(hpath))
 
     def commit(self, batch_id: int, folders: dict) -> None:
-        fs, hpath, _ = hadoop_fs(self.spark, f"{self.dir}/_batches/{batch_id:012d}")
-        out = fs.create(hpath, False)
-        try:
-            out.write(bytearray(json.dumps(folders).encode("utf-8")))
-        finally:
-            out.close()
+        commit_text(self.spark, f"{self.dir}/_batches/{batch_id:012d}", json.dumps(folders))
 
     # -- tables
     def _paths(self, key: str, sub: str = "") -> list[str]:

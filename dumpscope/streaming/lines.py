@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.sinks.storage import hadoop_fs
+from dumpscope.sinks.storage import commit_text, hadoop_fs
 from dumpscope.operators.infobox import (
     TEMPLATE_PATTERN,
     TOTAL,
@@ -66,7 +66,7 @@ def _run(spark, counts: DataFrame, state_dir: str, name: str) -> DataFrame:
             return
         folder = f"batch={batch_id:012d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{out}/{folder}")
-        _create(spark, f"{out}/_published/{batch_id:012d}", folder)
+        commit_text(spark, f"{out}/_published/{batch_id:012d}", folder)
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -84,15 +84,6 @@ def _exists(spark, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _create(spark, path: str, text: str) -> None:
-    fs, hpath, _ = hadoop_fs(spark, path)
-    stream = fs.create(hpath, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
 def latest_result(spark: SparkSession, out: str, schema) -> DataFrame:
     """The result published by the newest committed micro-batch under ``out``."""
     fs, hpath, jvm = hadoop_fs(spark, f"{out}/_published")

@@ -73,22 +73,22 @@ def parse_record(xml):
     )
 
 
-def day_date(ts):
-    """Lenient day rule: y-m-d prefix of the text before 'T'; Jan 1 + (m-1) months + (d-1) days."""
-    if ts is None:
-        return None
-    m = _re.match(r"^(\d+)-(\d+)-(\d+)", ts.split("T", 1)[0])
+def day_number(ts):
+    """Lenient day rule as a day count (0001-01-01 is 1): y-m-d before the 'T', overflowing months and days carried."""
+    m = _re.match(r"^(\d+)-(\d+)-(\d+)", (ts or "").split("T", 1)[0])
     if not m:
         return None
     y, mo, d = (int(g) for g in m.groups())
-    if not 1 <= y <= 9999:
-        return None
-    months = y * 12 + (mo - 1)
-    y2, m2 = divmod(months, 12)
-    try:
-        return _dt.date(y2, m2 + 1, 1) + _dt.timedelta(days=d - 1)
-    except (ValueError, OverflowError):
-        return None
+    y, mo = divmod(y * 12 + mo - 1, 12)
+    # the calendar repeats every 400 years of 146,097 days, so any year maps into Python's range
+    cycles, y = divmod(y, 400)
+    return _dt.date(400 + y, mo + 1, 1).toordinal() + (cycles - 1) * 146097 + d - 1
+
+
+def day_date(ts):
+    """The same day as a date, for days that Python's dates can hold."""
+    n = day_number(ts)
+    return None if n is None else _dt.date.fromordinal(n)
 
 
 def page_model(segment_rows, manifest):
@@ -102,7 +102,7 @@ def page_model(segment_rows, manifest):
             reason = "missing_timestamp"
         elif title is None:
             reason = "missing_title"
-        elif day_date(ts) is None:
+        elif day_number(ts) is None:
             reason = "bad_date"
         else:
             reason = None

@@ -11,7 +11,7 @@ from dumpscope.operators import approx, counts, recency, titles
 from dumpscope.operators.pages import pages_from_parsed, parse_records, rejects_from_parsed
 from dumpscope.sources import tables as src
 from dumpscope.sources.records import frame_records
-from tests.brute import bucket, day_date, page_model, parse_record
+from tests.brute import bucket, day_date, day_number, page_model, parse_record
 from tests.conftest import data_dir
 
 AS_OF = dt.date(2024, 7, 1)
@@ -46,12 +46,13 @@ def test_parser_matches_tree_model(xml):
 
 
 @pytest.mark.parametrize("ts", ["2024-02-30", "2023-2-3", "2024-01-15T23:30:00-08:00", "unknown", "",
-                                "2024-13-01", "2024-00-10", "0000-01-01", "2024-01-00x", " 2024-01-01"])
+                                "2024-13-01", "2024-00-10", "0000-01-01", "10000-01-01", "2024-01-00x", " 2024-01-01"])
 def test_day_rule(spark, ts):
     from dumpscope.functions.dates import revision_date
 
-    got = spark.range(1).select(revision_date(F.lit(ts)).alias("d")).first()["d"]
-    assert got == day_date(ts)
+    first = F.lit("0001-01-01").cast("date")
+    got = spark.range(1).select((F.datediff(revision_date(F.lit(ts)), first) + 1).alias("d")).first()["d"]
+    assert got == day_number(ts)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

@@ -39,8 +39,6 @@ EDGE_TEXTS = {
 def test_edge_cases_any_chunking(spark, size, block):
     rows = rechunk(EDGE_TEXTS, size)
     expected = frame_rows(rows)
-    if size < 6 and block < 1024:
-        pytest.skip("tags cut across three blocks need chunks of at least 6 characters")
     assert run(spark, rows, block_chunks=block) == expected
 
 
