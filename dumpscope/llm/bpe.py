@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
 )
 
 #: Pre-tokens whose ids a Python worker remembers before it starts afresh.
-MEMORY = 500_000
+MEMORY = 250_000
 #: Texts whose new pre-tokens are encoded in one call.
 TOGETHER = 100
 
