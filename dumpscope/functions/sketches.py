@@ -55,13 +55,10 @@ def frequent_items(df: DataFrame, key: str, k: int) -> DataFrame:
         .groupBy("item")
         .agg(F.sum("c").alias("c"))
     )
-    # distributed top-(k+1): every task keeps its best k+1 before the merge
-    top = merged.filter(F.col("item").isNotNull()).orderBy(
-        F.col("c").desc(), F.col("item").asc()
-    ).limit(k + 1)
-    small = top.unionByName(merged.filter(F.col("item").isNull()))  # at most k+2 rows
-    everything = Window.partitionBy(F.lit(1))
     is_item = F.col("item").isNotNull()
+    # the row total, then the k+1 best items: every task keeps only these before the merge
+    small = merged.orderBy(is_item, F.col("c").desc(), F.col("item").asc()).limit(k + 2)
+    everything = Window.partitionBy(F.lit(1))
     small = (
         small.withColumn("total", F.max(F.when(~is_item, F.col("c"))).over(everything))
         .withColumn("n_items", F.count(F.when(is_item, 1)).over(everything))

@@ -1,14 +1,25 @@
-"""Small per-value text helpers that Spark SQL has no built-in for."""
+"""Small per-value text helpers."""
 
 from __future__ import annotations
 
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+# U+0000 through U+0020.
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
+
+
+def trim_controls(text: Column | str) -> Column:
+    """``text`` without control characters and spaces at both ends."""
+    return F.btrim(text, F.lit(_EDGE_CONTROL))
+
+
 def fold_title(title: str | None) -> str | None:
     """Unicode NFC form, then Unicode lower case."""
     if title is None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpscope.functions.dates import revision_date, revision_day
+from dumpscope.functions.text import trim_controls
 
 
 def category_occurrences(pages: DataFrame, *keep: str) -> DataFrame:
@@ -217,3 +218,41 @@ def category_count_changes(pages: DataFrame, files: DataFrame, d1, d2) -> DataFr
         F.sum((F.col("dump_date") == F.lit(d2).cast("date")).cast("long")).alias("n2"),
     )
     return counts.withColumn("change", F.col("n2") - F.col("n1"))
+
+
+def category_first_seen(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """wiki, category, first_seen: the earliest dump date of the wiki's pages listing a category.
+
+    Pages of unlisted files have no dump date and are left out.
+    """
+    dated = pages.join(files.select("file_name", "dump_date"), "file_name")
+    listed = dated.select("wiki", "dump_date", F.explode(F.array_distinct("categories")).alias("category"))
+    return listed.groupBy("wiki", "category").agg(F.min("dump_date").alias("first_seen"))
+
+
+def crosslanguage_links(pages: DataFrame) -> DataFrame:
+    """file_name, record_no, wiki, target_lang, target_title of every cross-language link.
+
+    A value reads ``code:Title``; without a colon it is all language, and the title is NULL.
+    """
+    links = pages.select("file_name", "record_no", "wiki", F.explode("crosslanguages").alias("link"))
+    colon = F.instr("link", ":")
+    return links.select(
+        "file_name",
+        "record_no",
+        "wiki",
+        trim_controls(F.substring_index("link", ":", 1)).alias("target_lang"),
+        F.when(colon > 0, trim_controls(F.col("link").substr(colon + 1, F.length("link")))).alias("target_title"),
+    )
+
+
+def crosslanguage_link_titles(links: DataFrame) -> DataFrame:
+    """wiki, target_lang, links, titled_links and titles (distinct ones) of split links."""
+    # counted per title first, so a much linked language is spread over its titles
+    per_title = links.groupBy("wiki", "target_lang", "target_title").agg(F.count(F.lit(1)).alias("n"))
+    titled = F.col("target_title").isNotNull()
+    return per_title.groupBy("wiki", "target_lang").agg(
+        F.sum("n").alias("links"),
+        F.coalesce(F.sum(F.when(titled, F.col("n"))), F.lit(0)).alias("titled_links"),
+        F.count("target_title").alias("titles"),
+    )

@@ -1,16 +1,18 @@
 """Infobox extract lines: coverage, template rows, template index and profiles.
 
 An extract line is normally ``Title,{{Infobox name|...}}`` or
-``Title,"{{Infobox name | ...}}"``; no CSV rules apply.  Every operator
-first keeps one row per ``(file_name, line_no)``, since a line delivered
-twice arrives as two identical rows.
+``Title,"{{Infobox name | ...}}"``; no CSV rules apply.  A line delivered
+twice arrives as two identical rows, so every operator first reduces each line
+to the few values it needs and then keeps one row per ``(file_name, line_no)``:
+the text of the lines is never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dumpscope.functions.text import trim_controls
 from dumpscope.sources.tables import with_wiki
 
 # Coverage labels, exactly as the coverage report prints them.
@@ -32,17 +34,12 @@ TEMPLATE_PATTERN = (
     r'(?s)^(.*?),"?\{\{Infobox[' + _WS + r'+]([A-Za-z0-9_' + _WS + r']+)'
 )
 
-# Trim characters U+0000 through U+0020 at both ends.
-_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
-
-def trim_controls(c):
-    return F.btrim(c, F.lit(_EDGE_CONTROL))
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeated deliveries are identical copies."""
-    return lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+def distinct_lines(lines: DataFrame, **values: Column) -> DataFrame:
+    """file_name, line_no and the given ``values`` of each line, once per line."""
+    return lines.select(
+        "file_name", "line_no", *(value.alias(name) for name, value in values.items())
+    ).distinct()
 
 
 def is_nameless(line_col) -> F.Column:
@@ -71,18 +68,18 @@ def _label_rows(df: DataFrame, *keys: str) -> DataFrame:
 
 def infobox_coverage(lines: DataFrame) -> DataFrame:
     """label, n: lines with a named infobox, lines with a nameless one, and all lines."""
-    counts = distinct_lines(lines).agg(
+    counts = distinct_lines(lines, nameless=is_nameless(F.col("line"))).agg(
         F.count(F.lit(1)).alias("total"),
-        F.sum(is_nameless(F.col("line")).cast("long")).alias("without"),
+        F.sum(F.col("nameless").cast("long")).alias("without"),
     )
     return _label_rows(counts)
 
 
 def infobox_coverage_by_wiki(lines: DataFrame, files: DataFrame) -> DataFrame:
     """wiki, label, n: the coverage counts split by the wiki of each extract file."""
-    per_file = distinct_lines(lines).groupBy("file_name").agg(
+    per_file = distinct_lines(lines, nameless=is_nameless(F.col("line"))).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("total"),
-        F.sum(is_nameless(F.col("line")).cast("long")).alias("without"),
+        F.sum(F.col("nameless").cast("long")).alias("without"),
     )
     per_wiki = with_wiki(per_file, files).groupBy("wiki").agg(
         F.sum("total").alias("total"), F.sum("without").alias("without")
@@ -92,22 +89,16 @@ def infobox_coverage_by_wiki(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def nameless_infobox_lines(lines: DataFrame) -> DataFrame:
     """file_name, line_no, line: every non-NULL line whose infobox names no template."""
-    return distinct_lines(lines).filter(
-        F.col("line").isNotNull() & is_nameless(F.col("line"))
-    )
+    line = F.col("line")
+    return distinct_lines(lines.filter(line.isNotNull() & is_nameless(line)), line=line)
 
 
 def template_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """file_name, line_no, [wiki,] title, template for every line naming a template."""
-    rows = (
-        distinct_lines(lines)
-        .filter(F.col("line").rlike(TEMPLATE_PATTERN))
-        .select(
-            "file_name",
-            "line_no",
-            trim_controls(F.regexp_extract("line", TEMPLATE_PATTERN, 1)).alias("title"),
-            trim_controls(F.regexp_extract("line", TEMPLATE_PATTERN, 2)).alias("template"),
-        )
+    rows = distinct_lines(
+        lines.filter(F.col("line").rlike(TEMPLATE_PATTERN)),
+        title=trim_controls(F.regexp_extract("line", TEMPLATE_PATTERN, 1)),
+        template=trim_controls(F.regexp_extract("line", TEMPLATE_PATTERN, 2)),
     )
     if files is None:
         return rows
@@ -166,10 +157,17 @@ def infobox_line_quality(lines: DataFrame) -> DataFrame:
     """Per extract file: lines, null_lines, blank_lines, no_infobox, max_chars."""
     line = F.col("line")
     present = line.isNotNull()
-    return distinct_lines(lines).groupBy("file_name").agg(
+    profile = distinct_lines(
+        lines,
+        missing=~present,
+        blank=present & (trim_controls(line) == ""),
+        boxless=present & ~line.contains("{{Infobox"),
+        chars=F.length(line),
+    )
+    return profile.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum((~present).cast("long")).alias("null_lines"),
-        F.sum((present & (trim_controls(line) == "")).cast("long")).alias("blank_lines"),
-        F.sum((present & ~line.contains("{{Infobox")).cast("long")).alias("no_infobox"),
-        F.coalesce(F.max(F.length(line)), F.lit(0)).cast("long").alias("max_chars"),
+        F.count_if("missing").alias("null_lines"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if("boxless").alias("no_infobox"),
+        F.coalesce(F.max("chars"), F.lit(0)).cast("long").alias("max_chars"),
     )

@@ -27,6 +27,8 @@ from dumpscope.sources.records import frame_records
 # The as-of date used when a recency job is not given one: the last monthly dump date.
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
 DEFAULT_RULE = "ranges"
+# Titles that one row of a bounded index holds at most.
+INDEX_ROW_TITLES = 100
 
 
 # ------------------------------------------------------------------ inputs
@@ -285,7 +287,21 @@ def category_count_changes(spark, base, d1=None, d2=None):
         lo, hi = _dump_date_range(files)
         d1 = d1 or lo
         d2 = d2 or hi
-    return counts.category_count_changes(pages(spark, base), files, d1, d2)
+    compared = files.filter(F.col("dump_date").isin(F.lit(d1).cast("date"), F.lit(d2).cast("date")))
+    segments = src.dump_segments(spark, base).join(compared.select("file_name"), "file_name", "left_semi")
+    return counts.category_count_changes(parse_pages(frame_records(segments)), files, d1, d2)
+
+
+def category_first_seen(spark, base):
+    """The dump date at which each category first appears in each wiki."""
+    return counts.category_first_seen(wiki_pages(spark, base), src.dump_files(spark, base))
+
+
+def crosslanguage_link_titles(spark, base, out_dir: str | None = None):
+    """Links and linked titles per wiki and target language; writes the split links as a table."""
+    folder = out_dir or new_work_dir(spark, "crosslanguage_link_titles")
+    links = _stored(spark, counts.crosslanguage_links(wiki_pages(spark, base)), f"{folder}/links")
+    return counts.crosslanguage_link_titles(links)
 
 
 def recency_bucket_counts(spark, base, as_of=DEFAULT_AS_OF, rule: str = DEFAULT_RULE):
@@ -309,6 +325,22 @@ def category_title_index(spark, base):
     return titles.category_title_index(pages(spark, base))
 
 
+def category_title_index_pages(spark, base, size: int = INDEX_ROW_TITLES):
+    """The category index in rows of at most ``size`` titles."""
+    return _index_pages(spark, titles.titled_categories(pages(spark, base)), "category", size)
+
+
+def template_page_index_pages(spark, base, size: int = INDEX_ROW_TITLES):
+    """The template index in rows of at most ``size`` titles."""
+    rows = infobox.template_rows(src.infobox_lines(spark, base))
+    return _index_pages(spark, rows, "template", size)
+
+
+def _index_pages(spark: SparkSession, rows: DataFrame, key: str, size: int) -> DataFrame:
+    slices = _stored(spark, titles.in_slices(rows, key), new_work_dir(spark, f"{key}-titles"))
+    return titles.index_pages(slices, key, size)
+
+
 def duplicate_page_titles(spark, base):
     """Titles held by several pages of one wiki, with the files holding them."""
     return titles.duplicate_page_titles(wiki_pages(spark, base))

@@ -20,7 +20,7 @@ from dumpscope.operators.pages import (
     parse_records,
 )
 from dumpscope.operators.titles import latest_pages
-from dumpscope.sinks.storage import commit_text, hadoop_fs, path_exists, read_marker, write_marker
+from dumpscope.sinks.storage import path_exists, read_marker, write_marker
 from dumpscope.sources.records import frame_records
 
 PAGE_SCHEMA = (
@@ -28,13 +28,7 @@ PAGE_SCHEMA = (
     " categories array<string>, crosslanguages array<string>"
 )
 REJECT_SCHEMA = "file_name string, record_no bigint, reason string, xml string"
-
-
-def _list_names(spark: SparkSession, folder: str) -> list[str]:
-    fs, hpath, _ = hadoop_fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+RUN_MARKS_SCHEMA = "file_name string, chunks bigint, run string"
 
 
 def _file_marks(segments: DataFrame) -> DataFrame:
@@ -44,58 +38,69 @@ def _file_marks(segments: DataFrame) -> DataFrame:
     )
 
 
+def _new_run(spark: SparkSession, segments: DataFrame, table_dir: str):
+    """What a run has to read: (version, run folder, earlier marks, marks of changed files).
+
+    A mark tells which run last read a file, and how many chunks it had then.  A file
+    is read again when that number changes, so late chunks count as if read whole.
+    """
+    current = read_marker(spark, table_dir)
+    marks = _marks(spark, table_dir)
+    version = (current[0] if current else 0) + 1
+    run = f"v={version:010d}-{uuid.uuid4().hex}"
+    changed = _file_marks(segments).join(marks.select("file_name", "chunks"), ["file_name", "chunks"], "left_anti")
+    changed.withColumn("run", F.lit(run)).write.mode("errorifexists").parquet(f"{table_dir}/{run}/changed")
+    return version, run, marks, spark.read.schema(RUN_MARKS_SCHEMA).parquet(f"{table_dir}/{run}/changed")
+
+
+def _end_run(spark: SparkSession, table_dir: str, version: int, run: str, marks: DataFrame, changed: DataFrame) -> None:
+    """Store the marks of all files and make the run current."""
+    kept = marks.join(changed.select("file_name"), "file_name", "left_anti")
+    kept.unionByName(changed).write.mode("errorifexists").parquet(f"{table_dir}/{run}/marks")
+    write_marker(spark, table_dir, version, run)
+
+
+def _marks(spark: SparkSession, table_dir: str) -> DataFrame:
+    current = read_marker(spark, table_dir)
+    if current is None:
+        return spark.createDataFrame([], RUN_MARKS_SCHEMA)
+    return spark.read.schema(RUN_MARKS_SCHEMA).parquet(f"{table_dir}/{current[1]}/marks")
+
+
+def _current_rows(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
+    """The rows of ``part`` that the last run to read each file wrote."""
+    marks = _marks(spark, table_dir)
+    runs = [row["run"] for row in marks.select("run").distinct().collect()]
+    written = [run for run in runs if path_exists(spark, f"{table_dir}/data/{run}/part={part}")]
+    if not written:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(f"{schema}, v string").option("basePath", f"{table_dir}/data")
+    rows = stored.parquet(*(f"{table_dir}/data/{run}/part={part}" for run in written))
+    if len(runs) > 1:
+        latest = marks.select("file_name", F.substring("run", 3, 100).alias("v"))
+        rows = rows.join(latest, ["file_name", "v"], "left_semi")
+    return rows.select(*spark.createDataFrame([], schema).columns)
+
+
 # ---------------------------------------------------------------- page table
 
 
-def build_page_table(
-    spark: SparkSession,
-    segments: DataFrame,
-    files: DataFrame,
-    table_dir: str,
-    files_per_wave: int = 1000,
-) -> int:
-    """Frame and parse every delivered dump file not yet in the page table.
-
-    Files are processed in waves.  A wave's file list is written first, then
-    its pages and rejects in one pass (one parse per record, one write with a
-    ``part`` column of 'pages' or 'quarantine'), then a marker that names the
-    committed output.  On restart, planned waves without a marker are redone
-    into a fresh folder with exactly the same files, and new files get new
-    waves.  Returns the number of waves processed.
-    """
-    plans = f"{table_dir}/_waves"
-    done = set(_list_names(spark, f"{table_dir}/_done"))
-    # a plan that was cut short has no _SUCCESS file; its files are planned anew
-    begun = [n for n in _list_names(spark, plans) if n.isdigit()]
-    planned = [n for n in begun if path_exists(spark, f"{plans}/{n}/_SUCCESS")]
-    pending = [n for n in planned if n not in done]
-
-    delivered = segments.select("file_name").distinct()
-    if planned:
-        known = spark.read.parquet(*[f"{plans}/{n}" for n in planned]).select("file_name")
-        fresh = delivered.join(known, "file_name", "left_anti")
-    else:
-        fresh = delivered
-    next_wave = int(begun[-1]) + 1 if begun else 1
-    n_fresh = fresh.count()
-    n_waves = -(-n_fresh // files_per_wave)
-    # files are spread over the new waves by a hash of their name
-    numbered = fresh.withColumn(
-        "wave", (F.pmod(F.xxhash64("file_name"), F.lit(max(n_waves, 1))) + next_wave).cast("long")
-    )
-    for w in range(next_wave, next_wave + n_waves):
-        numbered.filter(F.col("wave") == w).select("file_name").write.mode("errorifexists").parquet(
-            f"{plans}/{w:010d}"
-        )
-        pending.append(f"{w:010d}")
+def build_page_table(spark: SparkSession, segments: DataFrame, files: DataFrame, table_dir: str) -> int:
+    """Frame and parse every dump file that is new or has other chunks than before.
 
-    for name in pending:
-        wave_files = spark.read.parquet(f"{plans}/{name}")
-        seg = segments.join(F.broadcast(wave_files), "file_name", "left_semi")
-        folder = f"wave={name}-{uuid.uuid4().hex}"
-        write_parsed(seg, files, f"{table_dir}/data/{folder}")
-        commit_text(spark, f"{table_dir}/_done/{name}", folder)
-    return len(pending)
+    One job writes the pages and rejects of all these files into the run's own
+    folder; the table is, of each file, what the last run to read it wrote.  A
+    run that dies leaves the table as it was, and the next one redoes its files.
+    Returns the number of files read.
+    """
+    version, run, marks, changed = _new_run(spark, segments, table_dir)
+    n_changed = changed.count()
+    if n_changed:
+        # a first run reads everything
+        given = segments.join(changed, "file_name", "left_semi") if version > 1 else segments
+        write_parsed(given, files, f"{table_dir}/data/{run}")
+        _end_run(spark, table_dir, version, run, marks, changed)
+    return n_changed
 
 
 def write_parsed(segments: DataFrame, files: DataFrame, path: str) -> None:
@@ -116,45 +121,20 @@ def read_parsed_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).parquet(f"{path}/part=pages").select(*PAGE_COLUMNS)
 
 
-def _done_folders(spark: SparkSession, table_dir: str) -> list[str]:
-    folders = []
-    for name in _list_names(spark, f"{table_dir}/_done"):
-        fs, hpath, jvm = hadoop_fs(spark, f"{table_dir}/_done/{name}")
-        stream = fs.open(hpath)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            folders.append(f"{table_dir}/data/{reader.readLine().strip()}")
-        finally:
-            stream.close()
-    return folders
-
-
 def read_page_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored page table (all committed waves)."""
-    paths = [f"{p}/part=pages" for p in _done_folders(spark, table_dir)]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], PAGE_SCHEMA)
-    return spark.read.schema(PAGE_SCHEMA).parquet(*paths).select(*PAGE_COLUMNS)
+    """The stored page table."""
+    return _current_rows(spark, table_dir, "pages", PAGE_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored rejected records (all committed waves)."""
-    paths = [f"{p}/part=quarantine" for p in _done_folders(spark, table_dir)]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], REJECT_SCHEMA)
-    return spark.read.schema(REJECT_SCHEMA).parquet(*paths).select(
-        "file_name", "record_no", "reason", "xml"
-    )
+    """The stored rejected records."""
+    return _current_rows(spark, table_dir, "quarantine", REJECT_SCHEMA)
 
 
 # ----------------------------------------------------------- category totals
 
 TOTALS_SCHEMA = "category string, n bigint"
 FILE_COUNTS_SCHEMA = "file_name string, category string, n bigint"
-MARKS_SCHEMA = "file_name string, chunks bigint"
-RUN_MARKS_SCHEMA = "file_name string, chunks bigint, run string"
 RUN_COUNTS_SCHEMA = "file_name string, category string, n bigint, run string"
 
 
@@ -242,53 +222,26 @@ def read_category_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- latest pages
 
-LATEST_SCHEMA = (
-    "wiki string, title string, file_name string, record_no bigint, revision_ts string,"
-    " categories array<string>, crosslanguages array<string>"
-)
-
 
 def upsert_latest_pages(
     spark: SparkSession, segments: DataFrame, files: DataFrame, table_dir: str
 ) -> DataFrame:
     """Upsert the pages of new or changed dump files into a table keyed by (wiki, title).
 
-    The stored rows of changed files are replaced by their fresh parse, and
-    the winner per key is chosen again over stored and fresh rows (see
-    :func:`dumpscope.operators.titles.latest_pages`).  A rerun over the same
+    A run writes the best page per (wiki, title) of each file it reads, and
+    readers choose among the files.  So a file that changes can also lose a
+    title to another one, and a run costs what changed.  A rerun over the same
     files changes nothing.  Returns the current table.
     """
-    current = read_marker(spark, table_dir)
-    base = f"{table_dir}/{current[1]}" if current else None
-
-    def old(name, schema):
-        if base is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{base}/{name}")
-
-    marks_old = old("marks", MARKS_SCHEMA)
-    table_old = old("pages", LATEST_SCHEMA)
-    marks_now = _file_marks(segments)
-    changed = marks_now.join(marks_old, ["file_name", "chunks"], "left_anti").select("file_name")
-
-    seg = segments.join(changed, "file_name", "left_semi")
-    fresh = pages_from_parsed(parse_records(frame_records(seg)), files).select(*PAGE_COLUMNS)
-    kept = table_old.join(changed, "file_name", "left_anti").select(*PAGE_COLUMNS)
-    table = latest_pages(kept.unionByName(fresh), files)
-
-    v = (current[0] if current else 0) + 1
-    folder = f"v={v:010d}-{uuid.uuid4().hex}"
-    target = f"{table_dir}/{folder}"
-    table.write.mode("errorifexists").parquet(f"{target}/pages")
-    marks_old.join(changed, "file_name", "left_anti").unionByName(
-        marks_now.join(changed, "file_name", "left_semi")
-    ).write.mode("errorifexists").parquet(f"{target}/marks")
-    write_marker(spark, table_dir, v, folder)
-    return spark.read.schema(LATEST_SCHEMA).parquet(f"{target}/pages")
-
-
-def read_latest_pages(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = read_marker(spark, table_dir)
-    if current is None:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return spark.read.schema(LATEST_SCHEMA).parquet(f"{table_dir}/{current[1]}/pages")
+    version, run, marks, changed = _new_run(spark, segments, table_dir)
+    if not changed.isEmpty():
+        given = segments.join(changed, "file_name", "left_semi") if version > 1 else segments
+        fresh = pages_from_parsed(parse_records(frame_records(given)), files)
+        best = latest_pages(fresh, files, per=("wiki", "title", "file_name"))
+        best.write.mode("errorifexists").parquet(f"{table_dir}/data/{run}/part=best")
+        _end_run(spark, table_dir, version, run, marks, changed)
+    return read_latest_pages(spark, files, table_dir)
+
+
+def read_latest_pages(spark: SparkSession, files: DataFrame, table_dir: str) -> DataFrame:
+    return latest_pages(_current_rows(spark, table_dir, "best", PAGE_SCHEMA), files)

@@ -58,3 +58,18 @@ def test_pages_and_rejects_are_written_from_one_parse(spark):
         parse_records(frame_records(src.dump_segments(spark, base))), src.dump_files(spark, base)
     )
     assert plan(rows).count("ArrowEvalPython") == 1
+
+
+def test_infobox_text_is_not_shuffled(spark):
+    lines = src.infobox_lines(spark, data_dir("sf0.001"))
+    for df in (infobox.infobox_coverage(lines), infobox.template_rows(lines), infobox.infobox_line_quality(lines)):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        # every aggregation groups and returns reduced values, never the line itself
+        assert not re.search(r"Aggregate \[[^\n]*\bline#", optimized)
+
+
+def test_frequent_items_are_read_from_one_pass(spark):
+    from dumpscope.functions.sketches import frequent_items
+
+    rows = spark.range(100).selectExpr("cast(id % 7 as string) AS item")
+    assert plan(frequent_items(rows, "item", 3)).count("MapInPandas") == 1

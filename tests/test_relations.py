@@ -245,3 +245,35 @@ def test_approx_titles_ages_templates(world):
             assert t in got
     for t, est in got.items():
         assert abs(est - exact[t]) <= 0.001 * total
+
+
+def test_index_pages_hold_every_title_in_order(spark):
+    from dumpscope.operators.titles import in_slices, index_pages
+
+    titles = [f"t{i * 7 % 50:02}" for i in range(40)] + ["t07"] * 25 + ["", "é"]
+    rows = spark.createDataFrame([("a", t) for t in titles] + [("", "x")], "category string, title string")
+    slices = in_slices(rows.repartition(5), "category")
+    got = {(r["category"], r["part"]): r["titles"] for r in index_pages(slices, "category", 10).collect()}
+    want = sorted(titles)
+    assert got.pop(("", 1)) == ["x"]
+    assert got == {("a", i + 1): want[i * 10 : i * 10 + 10] for i in range(-(-len(want) // 10))}
+
+
+def test_first_seen_dates_and_split_links(spark):
+    import datetime as dt
+
+    from dumpscope.operators import counts
+
+    pages = spark.createDataFrame(
+        [
+            ("new", 0, "w", ["c", "c", ""], ["de:A", " de : A:b", "de", ":"]),
+            ("old", 0, "w", ["c"], []),
+            ("unlisted", 0, "w", ["c", "d"], ["de:A"]),
+        ],
+        "file_name string, record_no long, wiki string, categories array<string>, crosslanguages array<string>",
+    )
+    old, new = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    files = spark.createDataFrame([("new", new), ("old", old)], "file_name string, dump_date date")
+    assert set(map(tuple, counts.category_first_seen(pages, files).collect())) == {("w", "c", old), ("w", "", new)}
+    links = counts.crosslanguage_links(pages)
+    assert set(map(tuple, counts.crosslanguage_link_titles(links).collect())) == {("w", "de", 4, 3, 2), ("w", "", 1, 1, 1)}

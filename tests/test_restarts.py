@@ -17,7 +17,7 @@ class Stop(RuntimeError):
     """A simulated crash, made up for the test."""
 
 
-def test_page_table_resumes_an_interrupted_wave(spark, scratch_dir, monkeypatch):
+def test_page_table_resumes_an_interrupted_run(spark, scratch_dir, monkeypatch):
     seg = spark.createDataFrame(chunks("enwiki-1.xml", PAGES_A) + chunks("dewiki-2.xml", PAGES_B), SEG)
     files = manifest(spark)
     table = os.path.join(scratch_dir, "pages")
@@ -25,13 +25,13 @@ def test_page_table_resumes_an_interrupted_wave(spark, scratch_dir, monkeypatch)
 
     def crash_after_writing(*args, **kwargs):
         real(*args, **kwargs)
-        raise Stop("killed before the wave was marked done")
+        raise Stop("killed before the run was made current")
 
     monkeypatch.setattr(stored, "write_parsed", crash_after_writing)
     with pytest.raises(Stop):
         stored.build_page_table(spark, seg, files, table)
     monkeypatch.setattr(stored, "write_parsed", real)
-    assert stored.build_page_table(spark, seg, files, table) == 1  # the planned wave is redone
+    assert stored.build_page_table(spark, seg, files, table) == 2  # both files are redone
     got = sorted(map(tuple, stored.read_page_table(spark, table).collect()), key=repr)
     assert got == sorted(map(tuple, page_table(seg, files).collect()), key=repr)
 

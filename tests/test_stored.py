@@ -71,11 +71,11 @@ def test_category_merge_over_runs(spark, scratch_dir):
     assert sorted(tuple(r) for r in stored.read_category_totals(spark, state).collect()) == model_counts(a + b)
 
 
-def test_page_table_waves_and_latest_pages(spark, scratch_dir):
+def test_page_table_and_latest_pages(spark, scratch_dir):
     seg = spark.createDataFrame(chunks("enwiki-1.xml", PAGES_A) + chunks("dewiki-2.xml", PAGES_B), SEG)
     files = manifest(spark)
     table = os.path.join(scratch_dir, "pages")
-    assert stored.build_page_table(spark, seg, files, table, files_per_wave=1) == 2
+    assert stored.build_page_table(spark, seg, files, table) == 2
     assert stored.build_page_table(spark, seg, files, table) == 0  # nothing new
     want = page_table(seg, files)
     assert sorted(map(tuple, stored.read_page_table(spark, table).collect()), key=repr) == sorted(
@@ -85,7 +85,7 @@ def test_page_table_waves_and_latest_pages(spark, scratch_dir):
     latest_dir = os.path.join(scratch_dir, "latest")
     stored.upsert_latest_pages(spark, seg, files, latest_dir)
     got = stored.upsert_latest_pages(spark, seg, files, latest_dir)  # a rerun changes nothing
-    assert sorted(map(tuple, stored.read_latest_pages(spark, latest_dir).collect()), key=repr) == sorted(
+    assert sorted(map(tuple, stored.read_latest_pages(spark, files, latest_dir).collect()), key=repr) == sorted(
         map(tuple, got.collect()), key=repr
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
@@ -118,3 +118,18 @@ def test_chunk_stream_counts_settled_chunks_once(spark, scratch_dir):
 
     pages = DumpStreamState(spark, state).pages()
     assert sorted(map(tuple, pages.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_late_chunk_is_read_and_can_cost_a_file_its_title(spark, scratch_dir):
+    # made-up dumps: the late chunk closes the newer page before its revision
+    title, rest = "<page><title>T</title>", "<revision><timestamp>2024-0{}-01T00:00:00Z</timestamp></revision></page>"
+    early = [("enwiki-1.xml", 0, title + rest.format(1)), ("enwiki-2.xml", 0, title), ("enwiki-2.xml", 2, rest.format(5))]
+    files = manifest(spark)
+    table, latest = os.path.join(scratch_dir, "pages"), os.path.join(scratch_dir, "latest")
+    for rows, winner in ((early, "enwiki-2.xml"), (early + [("enwiki-2.xml", 1, "</page>")], "enwiki-1.xml")):
+        seg = spark.createDataFrame(rows, SEG)
+        assert stored.build_page_table(spark, seg, files, table) > 0
+        want = page_table(seg, files)
+        assert sorted(map(str, stored.read_page_table(spark, table).collect())) == sorted(map(str, want.collect()))
+        assert [row["file_name"] for row in stored.upsert_latest_pages(spark, seg, files, latest).collect()] == [winner]
+    assert [row["reason"] for row in stored.read_quarantine(spark, table).collect()] == ["missing_revision"]
