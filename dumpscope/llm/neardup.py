@@ -9,9 +9,10 @@ chance, estimates their similarity, and full shingle sets decide.
 
 Texts with equal sets are one candidate.  In a band, members are compared with a
 few pivots and not with each other; pivots leave, and bands whose members are in
-one group are done.  The number of pivots grows from round to round until no band
-is left, so no pair that shares a band stays undecided and no group is ever
-paired in full.
+one group are done.  So are members with so many shingles of their own, found in no
+other text still open, that they can't reach the limit with anyone.  The number of
+pivots grows from round to round until no band is left, so no pair that shares a
+band stays undecided and no group is ever paired in full.
 
 A text without words has an empty set and is linked with nothing.
 """
@@ -25,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from dumpscope.llm.components import connected_components
 from dumpscope.llm.stored import stored
@@ -118,6 +120,16 @@ def sketch(text: Column | str) -> Column:
     return F.arrow_udf(sketched, SKETCH).asNondeterministic()(text)
 
 
+def shingles_of(text: Column | str) -> Column:
+    """The distinct shingle hashes of a text."""
+
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+    return F.arrow_udf(hashed, "array<bigint>")(text)
+
+
 def band_keys(packed: Column | str) -> Column:
     """One hash for each band of registers."""
 
@@ -192,18 +204,26 @@ def near_duplicates(
 
 
 def _groups(distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """(id, component) of the candidates that have a link."""
-    members = distinct.select("id", F.explode(band_keys("registers")).alias("band"))
-    crowded = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band")
-    members = stored(members.join(crowded, "band").withColumn("component", F.col("id")), "bands")
+    """(id, component) of the candidates that have a link.
+
+    A member of a band knows ``most``, the size that a set linked with its own can
+    have, and the ``bands`` it is in: two members meet in the first that they share.
+    """
+    keyed = distinct.select("id", "n", F.explode(band_keys("registers")).alias("band"))
+    crowded = keyed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band")
+    members = keyed.join(crowded, "band").withColumns(
+        {"component": F.col("id"), "most": _largest_partner(F.lit(0), min_percent), "bands": F.array("band")}
+    )
+    members = stored(members, "bands")
     links, groups, n_pivots = None, None, 1
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(n_pivots)), F.lit(n_pivots))
-        pivots = members.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("id", "component")).alias("pivot"))
-        pivots = pivots.select("band", "pivot")
+        pivot = F.min(F.struct("id", "component", "n", "most", "bands")).alias("pivot")
+        pivots = members.groupBy("band", slot.alias("slot")).agg(pivot).select("band", "pivot")
         pairs = (
             members.join(pivots, "band")
-            .filter("component <> pivot.component")
+            .filter("component <> pivot.component AND n <= pivot.most AND pivot.n <= most")
+            .filter("band = array_min(array_intersect(bands, pivot.bands))")
             .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
             .distinct()
         )
@@ -212,13 +232,37 @@ def _groups(distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFram
         groups = connected_components(links)
         # Pivots have met all others of their band; a band whose members are all linked is done.
         left = members.join(pivots.select("band", F.col("pivot.id").alias("id")), ["band", "id"], "left_anti")
-        left = left.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_bands = left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stored(left.join(open_bands.filter("low < high").select("band"), "band"), "bands")
+        left = left.select("band", "id", "n").join(groups, "id", "left")
+        left = stored(_undecided(left.withColumn("component", F.coalesce("component", "id"))), "bands")
+        members = stored(_linkable(left, texts, min_percent), "bands")
         n_pivots *= 8
     return groups if groups is not None else distinct.select("id", F.col("id").alias("component")).limit(0)
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """Members of the bands that still hold more than one group."""
+    groups = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(groups.filter("low < high").select("band"), "band")
+
+
+def _largest_partner(n_own: Column, min_percent: int) -> Column:
+    """Size of the largest set that can be linked with one of n shingles, n_own of them in no other set."""
+    return F.floor((F.col("n") - n_own) * (100 + min_percent) / min_percent + 1e-6) - F.col("n")
+
+
+def _linkable(members: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The members that may have a link in their band, with ``most`` and ``bands``."""
+    open_texts = texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    found = open_texts.select("doc_id", F.explode(shingles_of("text")).alias("shingle"))
+    lone = found.groupBy("shingle").agg(F.count("*").alias("times"), F.min("doc_id").alias("id")).filter("times = 1")
+    lone = lone.groupBy("id").agg(F.count("*").alias("n_own"))
+    most = _largest_partner(F.coalesce("n_own", F.lit(0)), min_percent)
+    bounded = members.join(lone, "id", "left").withColumn("most", most).drop("n_own")
+    smallest = members.groupBy("band").agg(F.min("n").alias("smallest"))
+    able = _undecided(bounded.join(smallest, "band").filter("smallest <= most").drop("smallest"))
+    return able.withColumn("bands", F.collect_list("band").over(Window.partitionBy("id")))
+
+
 def _similar(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach the limit."""
     sides = [distinct.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}")) for x in "ab"]

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from dumpscope.llm import lm, neardup, passages
 from dumpscope.llm.components import connected_components
 
@@ -30,8 +32,22 @@ def frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
-def test_near_duplicate_groups(spark):
-    texts = corpus()
+def edited_copies(seed=11):
+    """Copies of one text with up to six changed words, of which many just miss the limit."""
+    draw = random.Random(seed)
+    base = [f"w{draw.randrange(4000)}" for _ in range(150)]
+    texts = []
+    for at in range(150):
+        words = list(base)
+        for _ in range(at % 7):
+            words[draw.randrange(len(words))] = f"x{draw.randrange(40)}"
+        texts.append(" ".join(words[: 150 - at % 11]))
+    draw.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize("texts", [corpus(), edited_copies()], ids=["mixed", "edited copies"])
+def test_near_duplicate_groups(spark, texts):
     sets = []
     for text in texts:
         words = (text or "").lower().split()
