@@ -215,6 +215,8 @@ def _groups(distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFram
         {"component": F.col("id"), "most": _largest_partner(F.lit(0), min_percent), "bands": F.array("band")}
     )
     members = stored(members, "bands")
+    # Every round reads texts, but only those that share a band.
+    texts = stored(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
     links, groups, n_pivots = None, None, 1
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(n_pivots)), F.lit(n_pivots))
