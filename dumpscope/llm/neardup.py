@@ -217,7 +217,7 @@ def _groups(distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFram
     members = stored(members, "bands")
     # Every round reads texts, but only those that share a band.
     texts = stored(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    links, groups, n_pivots = None, None, 1
+    groups, n_pivots = None, 1
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(n_pivots)), F.lit(n_pivots))
         pivot = F.min(F.struct("id", "component", "n", "most", "bands")).alias("pivot")
@@ -230,8 +230,10 @@ def _groups(distinct: DataFrame, texts: DataFrame, min_percent: int) -> DataFram
             .distinct()
         )
         new = stored(_similar(pairs, distinct, texts, min_percent), "links")
-        links = new if links is None else links.unionAll(new)
-        groups = connected_components(links)
+        if groups is None:
+            groups = connected_components(new)
+        elif not new.isEmpty():
+            groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(new))
         # Pivots have met all others of their band; a band whose members are all linked is done.
         left = members.join(pivots.select("band", F.col("pivot.id").alias("id")), ["band", "id"], "left_anti")
         left = left.select("band", "id", "n").join(groups, "id", "left")
