@@ -5,10 +5,9 @@ scores log(count(a b) / count(a)); any other backs off to BACKOFF times the shar
 of b among all words.  A document's score is the mean over its words; the first
 word always backs off.
 
-Single words are counted in a table of fixed width, by hash, which every task can
-hold.  Pairs are counted exactly, in tables spread by hash and joined to the pairs
-of each document.  A pair's key holds the slots of both its words, so one long is
-all that has to move.
+Words and pairs are counted exactly, in tables spread by hash and joined to those of
+each document.  Only the counts of frequent words, and of pairs of the most common
+ones, are held by every task; a fixed share of all words bounds their number.
 
 Words are runs of anything but space and U+0009..U+000D, A-Z in lower case.  A
 null text or one without words has no score (null).
@@ -16,7 +15,7 @@ null text or one without words has no score (null).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from dumpscope.llm.stored import stored
+
 BACKOFF, MIN_COUNT = 0.4, 2
-#: Slots for single words: 2 to the power of this.
-SLOT_BITS = 20
-#: A pair may be frequent if both its words make up one in so many words.
-FREQUENT = 2_000
+#: Tasks hold the counts of words that make up more than one in two to the power of this.
+HELD_BITS = 20
+#: They also hold the counts of pairs whose words both make up more than one in so many.
+COMMON = 2_000
+#: A pair of held words is one number: the first word's name in the upper bits.
+KEY_BITS, KEY_MASK = 32, (1 << 32) - 1
 
 _LOWER = bytes(code + 32 if 65 <= code <= 90 else code for code in range(256))
 
@@ -40,100 +43,166 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+class FrequentWords:
+    """Counts of the most frequent words, which are named 1, 2, ... by falling count.
+
+    Any other word is named by its hash.
+    """
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        order = np.lexsort((hashes, -counts))
+        self.logs = np.concatenate([np.zeros(1), np.log(counts[order])])
+        self.places = np.argsort(hashes[order])
+        self.hashes = hashes[order][self.places]
+
+    def names(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.places[at] + 1, hashes.view(np.int64))
 
+    def are_held(self, names: np.ndarray) -> np.ndarray:
+        return (names > 0) & (names < len(self.logs))
 
-def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    """Slot of the first word, slot of the second, and other bits of both."""
-    first, second = hashes[:-1], hashes[1:]
-    rest = np.uint64(64 - 2 * SLOT_BITS)
-    other = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xBF58476D1CE4E5B9)
-    slot = np.uint64(64 - SLOT_BITS)
-    return (((first >> slot) << np.uint64(SLOT_BITS) | (second >> slot)) << rest | (other >> (np.uint64(64) - rest))).view(np.int64)
+    def log_counts(self, names: np.ndarray) -> np.ndarray:
+        """Logarithms of the counts, 0 for words that aren't held."""
+        return self.logs[np.where(self.are_held(names), names, 0)]
 
 
-def count_words(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """How many words of the corpus fall in each slot."""
+def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
+    """(word, n): the hash of every word of the corpus and how often it occurs."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            for own in batch.column(0):
-                np.add.at(counts, slots(word_hashes(own.as_py())), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"slot": pa.array(used), "n": pa.array(counts[used])})
+            hashes = [word_hashes(own.as_py()) for own in batch.column(0)]
+            words, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))})
 
-    found = documents.select(text).mapInArrow(counted, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    table = found.toArrow()
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-    return counts
+    return documents.select(text).mapInArrow(counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def backed_off(text: Column | str, counts: np.ndarray) -> Column:
-    """A struct of n_words and the sum of their scores if no pair were known."""
-    logs = np.log(BACKOFF * np.maximum(counts, 1) / max(1, counts.sum())).astype(np.float32)
+def common_pairs(names: np.ndarray, n_common: int) -> np.ndarray:
+    """Keys of the pairs of two of the ``n_common`` most frequent words."""
+    common = (names > 0) & (names <= n_common)
+    return _keys(names, common[:-1] & common[1:])
 
-    def scored(texts: pa.Array) -> pa.Array:
-        words = [slots(word_hashes(own.as_py())) for own in texts]
-        sums = [float(logs[own].sum(dtype=np.float64)) for own in words]
-        return pa.StructArray.from_arrays([pa.array(list(map(len, words)), pa.int64()), pa.array(sums, pa.float64())], ["n_words", "score"])
 
-    return F.arrow_udf(scored, "struct<n_words:bigint,score:double>").asNondeterministic()(text)
+def _keys(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return (names[:-1][wanted] << KEY_BITS) | names[1:][wanted]
 
 
-def pairs_of(text: Column | str) -> Column:
-    """The distinct pairs of a text, as keys and how often each occurs."""
+def count_common_pairs(documents: DataFrame, frequent: FrequentWords, n_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts of known pairs of common words."""
 
-    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = [np.unique(pair_keys(word_hashes(own.as_py())), return_counts=True) for own in texts]
-            ends = np.cumsum([0, *(len(keys) for keys, _ in found)])
-            keys = np.concatenate([np.zeros(0, np.int64), *(keys for keys, _ in found)])
-            times = np.concatenate([np.zeros(0, np.int64), *(times for _, times in found)]).astype(np.int32)
-            pairs = pa.StructArray.from_arrays([pa.array(keys), pa.array(times)], ["pair", "times"])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [common_pairs(frequent.names(word_hashes(own.as_py())), n_common) for own in batch.column(0)]
+            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "n": pa.array(n.astype(np.int64))})
 
-    return F.arrow_udf(counted, "array<struct<pair:bigint,times:int>>").asNondeterministic()(text)
+    found = documents.select("text").mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    table = found.filter(F.col("n") >= MIN_COUNT).toArrow().sort_by("pair")
+    return table["pair"].to_numpy(), table["n"].to_numpy()
 
 
-def gain(pair: Column, total: Column, counts: np.ndarray) -> Column:
-    """What a known pair scores above backing off."""
-    backoff = np.log(BACKOFF / max(1, counts.sum()))
-    logs = np.log(np.maximum(counts, 1)).astype(np.float32)
-    mask = (1 << SLOT_BITS) - 1
+def held_score(text: Column | str, frequent: FrequentWords, n_common: int, pairs: tuple[np.ndarray, np.ndarray], backoff: float) -> Column:
+    """A struct of n_words and the part of the score that needs only counts held by the task."""
+    keys, counts = pairs
+    gains = np.log(counts) - frequent.log_counts(keys >> KEY_BITS) - frequent.log_counts(keys & KEY_MASK) - backoff
 
-    def gained(pairs: pa.Array, totals: pa.Array) -> pa.Array:
-        keys = pairs.to_numpy().view(np.uint64) >> np.uint64(64 - 2 * SLOT_BITS)
-        first, second = (keys >> np.uint64(SLOT_BITS)).astype(np.int64), keys.astype(np.int64) & mask
-        return pa.array(np.log(totals.to_numpy()) - logs[first] - logs[second] - backoff, pa.float64())
+    def scored(texts: pa.Array) -> pa.Array:
+        sizes, sums = [], []
+        for own in texts:
+            names = frequent.names(word_hashes(own.as_py()))
+            found = common_pairs(names, n_common)
+            at = np.searchsorted(keys, found)
+            at = at[np.append(keys, -1)[at] == found]
+            sizes.append(len(names))
+            sums.append(float(frequent.log_counts(names).sum() + len(names) * backoff + gains[at].sum()))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["n_words", "score"])
+
+    return F.arrow_udf(scored, "struct<n_words:bigint,score:double>").asNondeterministic()(text)
 
-    return F.arrow_udf(gained, "double")(pair, total)
+
+def _distinct(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct rows, and how often each occurs."""
+    order = np.lexsort(columns)
+    columns = [column[order] for column in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    places = np.flatnonzero(new)
+    return [*(column[places] for column in columns), np.diff(places, append=len(order))]
+
+
+def _counted(documents: DataFrame, frequent: FrequentWords, fields: list[str], pick: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """doc_id, the distinct rows that ``pick`` makes of the names of a text's words, and times."""
+    fields = [*fields, "times"]
+
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            rows = [_distinct(pick(frequent.names(word_hashes(own.as_py())))) for own in texts]
+            ends = np.cumsum([0, *(len(row[0]) for row in rows)])
+            columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *(row[at] for row in rows)])) for at in range(len(fields))]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields))
+
+    rows = F.arrow_udf(counted, f"array<struct<{','.join(f'{field}:bigint' for field in fields)}>>").asNondeterministic()("text")
+    return documents.select("doc_id", F.explode(rows).alias("row")).select("doc_id", "row.*")
 
 
 def score_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_words and score (mean log score of a word) of every document.
 
-    Rows that share a doc_id share the pairs of all of them.
+    Rows that share a doc_id share the pairs and rare words of all of them.
     """
     given = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    counts = count_words(given)
-    pairs = given.select("doc_id", F.explode(pairs_of("text")).alias("p")).select("doc_id", "p.pair", "p.times")
-    # Only pairs of two frequent words can be so frequent that their rows must not meet in one task.
-    common = np.flatnonzero(counts * FREQUENT > counts.sum()).tolist()
-    first = F.shiftrightunsigned("pair", 64 - SLOT_BITS)
-    second = F.shiftrightunsigned("pair", 64 - 2 * SLOT_BITS).bitwiseAND((1 << SLOT_BITS) - 1)
-    frequent = first.isin(common) & second.isin(common)
-    rare = pairs.filter(~frequent).withColumn("total", F.sum("times").over(Window.partitionBy("pair")))
-    often = pairs.filter(frequent)
-    often = often.join(often.groupBy("pair").agg(F.sum("times").alias("total")), "pair").select(*rare.columns)
-    known = rare.unionAll(often).filter(F.col("total") >= MIN_COUNT)
-    gains = (
-        known.withColumn("gain", F.col("times") * gain(F.col("pair"), F.col("total"), counts))
-        .groupBy("doc_id")
-        .agg(F.sum("gain").alias("gain"))
+    counts = stored(count_words(given), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    backoff = float(np.log(BACKOFF / max(1, total)))
+    is_held = F.col("n") * (1 << HELD_BITS) > total
+    held = counts.filter(is_held).toArrow()
+    frequent = FrequentWords(held["word"].to_numpy().view(np.uint64), held["n"].to_numpy())
+    n_common = int((held["n"].to_numpy() * COMMON > total).sum())
+    common = count_common_pairs(given, frequent, n_common)
+
+    def held_pairs(names: np.ndarray) -> list[np.ndarray]:
+        known, usual = frequent.are_held(names), (names > 0) & (names <= n_common)
+        return [_keys(names, known[:-1] & known[1:] & ~(usual[:-1] & usual[1:]))]
+
+    def other_pairs(names: np.ndarray) -> list[np.ndarray]:
+        known = frequent.are_held(names)
+        wanted = ~(known[:-1] & known[1:])
+        return [names[:-1][wanted], names[1:][wanted]]
+
+    def known(pairs: DataFrame, *key: str) -> DataFrame:
+        return pairs.withColumn("total", F.sum("times").over(Window.partitionBy(*key))).filter(F.col("total") >= MIN_COUNT)
+
+    def logs(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(frequent.log_counts(first.to_numpy()) + frequent.log_counts(second.to_numpy()))
+
+    def gain(first: Column, second: Column) -> Column:
+        """What a known pair scores above backing off, but for counts that the task doesn't hold."""
+        return F.col("times") * (F.log("total") - F.arrow_udf(logs, "double")(first, second) - F.lit(backoff))
+
+    pairs = known(_counted(given, frequent, ["pair"], held_pairs), "pair")
+    gains = pairs.select("doc_id", gain(F.shiftright("pair", KEY_BITS), F.col("pair").bitwiseAND(KEY_MASK)).alias("gain"))
+
+    # Pairs with other words, and those words alone, wait for the counts in the table.
+    first, second = F.col("first"), F.col("second")
+    first_held, second_held = (side.between(1, len(frequent.hashes)) for side in (first, second))
+    part = lambda word, score: F.struct(word.alias("word"), (-F.col("times")).alias("times"), score.alias("score"))
+    parts = F.array_compact(
+        F.array(
+            F.when(~first_held, part(first, F.col("gain"))),
+            F.when(~second_held, part(second, F.when(first_held, F.col("gain")).otherwise(0.0))),
+        )
     )
-    alone = given.select("doc_id", backed_off("text", counts).alias("own"))
+    pairs = known(_counted(given, frequent, ["first", "second"], other_pairs), "first", "second").withColumn("gain", gain(first, second))
+    words = _counted(given, frequent, ["word"], lambda names: [names[~frequent.are_held(names)]]).withColumn("score", F.lit(0.0))
+    waiting = pairs.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*").unionAll(words)
+    found = waiting.join(counts.filter(~is_held), "word").select("doc_id", (F.col("score") + F.col("times") * F.log("n")).alias("gain"))
+
+    gains = gains.unionAll(found).groupBy(F.col("doc_id").alias("id")).agg(F.sum("gain").alias("gain"))
+    own = given.select("doc_id", held_score("text", frequent, n_common, common, backoff).alias("own"))
     score = (F.col("own.score") + F.coalesce("gain", F.lit(0.0))) / F.nullif("own.n_words", F.lit(0))
-    return alone.join(gains, "doc_id", "left").select("doc_id", F.col("own.n_words").alias("n_words"), score.alias("score"))
+    scored = own.join(gains, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    return scored.select("doc_id", F.col("own.n_words").alias("n_words"), score.alias("score"))

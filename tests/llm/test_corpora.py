@@ -83,8 +83,12 @@ def test_repeated_passages(spark):
     assert [(*row[:4], bytes(row[4])) for row in found] == expected
 
 
-def test_language_model_scores(spark):
+@pytest.mark.parametrize("held_bits", [lm.HELD_BITS, 8, 0], ids=["all words held", "some words held", "no word held"])
+def test_language_model_scores(spark, monkeypatch, held_bits):
+    monkeypatch.setattr(lm, "HELD_BITS", held_bits)
     texts = corpus(7)
+    # So many different words that a table of fixed width would mix up some of them.
+    texts += [" ".join(f"rare{at}" for at in range(start, start + 20_000)) for start in (0, 20_000, 40_000, 0)] + ["of the " * 99]
     words = [(text or "").lower().split() for text in texts]
     single = Counter(word for own in words for word in own)
     pairs = Counter(pair for own in words for pair in zip(own, own[1:]))
@@ -97,5 +101,5 @@ def test_language_model_scores(spark):
         score = math.log(0.4 * single[own[0]] / total)
         for a, b in zip(own, own[1:]):
             score += math.log(pairs[a, b] / single[a] if pairs[a, b] >= 2 else 0.4 * single[b] / total)
-        # Words that share a slot count as one; with so few words hardly any do.
-        assert abs(row["score"] - score / len(own)) < 0.05
+        assert row["n_words"] == len(own)
+        assert abs(row["score"] - score / len(own)) < 1e-9
