@@ -33,7 +33,7 @@ from dumpscope.llm.stored import stored
 
 SHINGLE_WORDS = 5
 #: Links need an intersection of at least this many hundredths of the union.
-MIN_PERCENT = 85
+MIN_PERCENT = 80
 
 REGISTERS, MANTISSA = 128, 10
 BANDS, ROWS = 25, 5

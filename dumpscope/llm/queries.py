@@ -111,7 +111,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same text, and the one of each to keep."""
-    return neardup.near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return neardup.near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]), min_percent=85)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,15 @@ def edited_copies(seed=11):
     return texts
 
 
+def test_copies_with_four_fifths_in_common_are_near_duplicates(spark):
+    words = [f"w{at}" for at in range(104)]
+    # Three changed words far apart leave 85 of 115 shingles, two leave 90 of 110.
+    texts = [" ".join(f"x{at}" if at in changed else word for at, word in enumerate(words)) for changed in ((), (30, 70))]
+    texts.append(" ".join(f"y{at}" if at in (20, 50, 80) else word for at, word in enumerate(words)))
+    found = neardup.near_duplicates(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [row["kept"] for row in found] == [True, False, True]
+
+
 @pytest.mark.parametrize("texts", [corpus(), edited_copies()], ids=["mixed", "edited copies"])
 def test_near_duplicate_groups(spark, texts):
     sets = []
@@ -58,7 +67,7 @@ def test_near_duplicate_groups(spark, texts):
             if own and 100 * len(own & sets[b]) >= 85 * len(own | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if name == high else name for name in group]
-    found = neardup.near_duplicates(frame(spark, texts)).orderBy("doc_id").collect()
+    found = neardup.near_duplicates(frame(spark, texts), min_percent=85).orderBy("doc_id").collect()
     assert [tuple(row) for row in found] == [(at, len(own), group[at], group[at] == at) for at, own in enumerate(sets)]
     assert neardup.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
