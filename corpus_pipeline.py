@@ -22,9 +22,15 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    kept = neardup.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the first document, by doc_id, of every group of near duplicates.
+
+    Rows have a stored key of their own, because ids may be missing or repeated.
+    """
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = neardup.near_duplicates(docs, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return docs.join(first, "_row", "left_semi").select(*(column for column in docs.columns if column != "_row"))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
