@@ -7,7 +7,8 @@ counts as one window, an item without words as none.  The words of a document
 run through one automaton of all items, which gives the longest match that ends
 at each word.
 
-A null text has no words and no hits.  Repeated items are both reported.
+A null text has no words and no hits.  Repeated items are both reported.  An item
+without an id counts for hits like any other, but is missing from the list of items.
 """
 
 from __future__ import annotations
@@ -95,14 +96,14 @@ class SuffixAutomaton:
 class ItemIndex:
     """Finds occurrences of the items' windows in a sequence of words."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int = WINDOW):
         split = [(item, words) for item, text in items if (words := text.split())]
         self.window = window
         self.automaton = SuffixAutomaton()
         for _, words in split:
             self.automaton.add(words)
-        self.items: dict[int, set[str]] = defaultdict(set)
-        self.short: dict[int, dict[int, set[str]]] = defaultdict(dict)
+        self.items: dict[int, set[str | None]] = defaultdict(set)
+        self.short: dict[int, dict[int, set[str | None]]] = defaultdict(dict)
         for item, words in split:
             *_, (_, last, _) = self.automaton.matches(words)
             if len(words) < window:
@@ -135,7 +136,7 @@ class ItemIndex:
                         spans.append((end - n, end))
                         items |= owners
                 state = self.automaton.link[state]
-        return spans, items
+        return spans, items - {None}
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -160,11 +161,11 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def _index(items: tuple[tuple[str, bytes], ...], window: int) -> ItemIndex:
+def _index(items: tuple[tuple[str | None, bytes], ...], window: int) -> ItemIndex:
     return ItemIndex(list(items), window)
 
 
-def _search(items: tuple[tuple[str, bytes], ...], window: int):
+def _search(items: tuple[tuple[str | None, bytes], ...], window: int):
     """A function of (text, what earlier blocks found) that adds what occurs of ``items``."""
 
     def found_in(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -200,13 +201,13 @@ def _search(items: tuple[tuple[str, bytes], ...], window: int):
 
 def item_blocks(
     items: DataFrame, item_id: str = "item_id", text: str = "text", block_words: int = BLOCK_WORDS
-) -> Iterator[tuple[tuple[str, bytes], ...]]:
+) -> Iterator[tuple[tuple[str | None, bytes], ...]]:
     """The items in blocks of at most ``block_words`` words (or one item), read one by one."""
     block, n = [], 0
     for row in items.select(F.col(item_id).cast("string"), text).toLocalIterator():
         folded = fold(row[1])
         words = len(folded.split())
-        if row[0] is None or not words:
+        if not words:
             continue
         if block and n + words > block_words:
             yield tuple(block)
