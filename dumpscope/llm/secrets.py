@@ -2,7 +2,8 @@
 
 Three patterns find credentials in every text.  The network reads the characters
 of every other long token with the text around it and adds those that look like
-a secret.  It is trained on findings of the patterns, shown with and without
+a secret.  Overlapping windows cover a token from end to end, and the highest score
+counts, so a key deep inside a URL is seen too.  The network is trained on findings of the patterns, shown with and without
 their usual neighbours, against ordinary long tokens; the cut-off keeps
 ``RECALL`` of the findings held back from training.
 
@@ -36,8 +37,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 SAMPLE_DOCUMENTS = 40_000
 RECALL = 0.98
 
-#: Characters shown to the network: before a token, of the token, and after it.
+#: Characters shown to the network: before a window, of the token, and after it.
 BEFORE, INSIDE, AFTER = 12, 32, 4
+#: From one window of a token to the next.
+STEP = INSIDE // 2
 WIDTH, FILTERS = 4, 12
 #: The network sees which of these classes each character belongs to.
 CLASSES = ("abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "01234", "56789", "+/_-", "=", ".", ":", "\"'", " \n\t", "aeiouAEIOU", "\0")
@@ -71,7 +74,7 @@ def _order(span: tuple[int, int, str]) -> tuple[int, int, int]:
 
 
 def window(text: str, start: int, end: int) -> bytes:
-    """A token and its surroundings at fixed places; NUL where there is no text, DEL beyond ASCII."""
+    """Up to INSIDE characters and their surroundings at fixed places; NUL where there is no text, DEL beyond ASCII."""
     parts = (
         text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0"),
         text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0"),
@@ -80,6 +83,12 @@ def window(text: str, start: int, end: int) -> bytes:
     return "".join(parts).encode("ascii", "replace").replace(b"?", b"\x7f")
 
 
+def places(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping windows over a whole token; the last one ends with it."""
+    last = max(start, end - INSIDE)
+    return [(at, min(end, at + INSIDE)) for at in (*range(start, last, STEP), last)]
+
+
 class Network:
     """One convolution over characters, the strongest answer of each filter, one output."""
 
@@ -112,6 +121,12 @@ class Network:
         blocks = [self._forward(self._patches(windows[at : at + 512]))[3] for at in range(0, len(windows), 512)]
         return np.concatenate(blocks) if blocks else np.zeros(0, np.float32)
 
+    def score_tokens(self, tokens: list[list[bytes]]) -> np.ndarray:
+        """The highest score among the windows of each token."""
+        scores = self.score([window for token in tokens for window in token])
+        starts = np.cumsum([0, *map(len, tokens)])[:-1]
+        return np.maximum.reduceat(scores, starts) if tokens else scores
+
     def fit(self, windows: list[bytes], labels: np.ndarray, rounds: int = 12, rate: float = 0.01, seed: int = 0) -> None:
         """Adam on the logistic loss; findings and other tokens weigh the same in sum."""
         draw = np.random.default_rng(seed)
@@ -137,8 +152,9 @@ class Network:
                     self.weights[at] = (self.weights[at] - rate * change).astype(np.float32)
 
 
-def labelled_tokens(text: str) -> Iterator[tuple[bytes, int]]:
-    """Windows of long tokens: 1 for what the patterns found, 0 for the others.
+def labelled_tokens(text: str) -> Iterator[tuple[tuple[bytes, ...], int]]:
+    """The windows of each long token, and how many of them, which come first, show
+    what the patterns found: 0 for ordinary tokens.
 
     A finding is also shown behind plain words, so that the network learns the
     secret itself and not only its keyword.
@@ -148,10 +164,13 @@ def labelled_tokens(text: str) -> Iterator[tuple[bytes, int]]:
         start, end = token.span()
         if found := [span for span in known if span[0] < end and start < span[1]]:
             value = re.split(r"[:=]", token[0])[-1] or token[0]
-            yield window(text, start, end), 1
-            yield window(f"such words as {value} here", 14, 14 + len(value)), 1
+            shown = [any(span[0] < to and at < span[1] for span in found) for at, to in places(start, end)]
+            own = sorted(zip(shown, places(start, end)), key=lambda place: not place[0])
+            yield tuple(window(text, *place) for _, place in own), sum(shown)
+            alone = places(14, 14 + len(value))
+            yield tuple(window(f"such words as {value} here", *place) for place in alone), len(alone)
         else:
-            yield window(text, start, end), 0
+            yield tuple(window(text, *place) for place in places(start, end)), 0
 
 
 def train(documents: DataFrame, text: str = "text") -> Network:
@@ -166,19 +185,20 @@ def train(documents: DataFrame, text: str = "text") -> Network:
             rows = {row: None for text in batch.column(0) for row in labelled_tokens(text.as_py() or "")}
             # One ordinary token in eight is enough; findings are rare and all stay.
             rows = [row for at, row in enumerate(rows) if row[1] or at % 8 == 0]
-            yield pa.RecordBatch.from_pydict({"window": pa.array([x for x, _ in rows], pa.binary()), "label": [y for _, y in rows] or pa.array([], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"windows": pa.array([x for x, _ in rows], pa.list_(pa.binary())), "shown": pa.array([y for _, y in rows], pa.int64())})
 
-    rows = sorted(set(map(tuple, sample.mapInArrow(tokens_of, "window binary, label bigint").collect())))
+    found = sample.mapInArrow(tokens_of, "windows array<binary>, shown bigint").collect()
+    rows = sorted({(tuple(map(bytes, row[0])), row[1]) for row in found})
     network = Network()
-    labels = np.array([row[1] for row in rows], np.float32)
+    labels = np.array([row[1] > 0 for row in rows], np.float32)
     if not 0 < labels.sum() < len(labels):
         network.threshold = np.inf
         return network
     held = np.random.default_rng(1).random(len(rows)) < 0.25
-    windows = [bytes(row[0]) for row in rows]
-    fitted = np.flatnonzero(~held)
-    network.fit([windows[row] for row in fitted], labels[fitted])
-    scores = network.score(windows)
+    # Of a finding, only the windows that show it are examples.
+    fitted = [(own, shown > 0) for (windows, shown), out in zip(rows, held) if not out for own in windows[: shown or None]]
+    network.fit([own for own, _ in fitted], np.array([label for _, label in fitted], np.float32))
+    scores = network.score_tokens([list(windows) for windows, _ in rows])
     judged = scores[held & (labels > 0)] if (held & (labels > 0)).any() else scores[labels > 0]
     network.threshold = float(np.quantile(judged, 1 - RECALL))
     return network
@@ -189,7 +209,7 @@ def scan(text: Column | str, network: Network) -> Column:
 
     def spans_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found, open_tokens, windows = [], [], []
+            found, open_tokens, shown = [], [], []
             for row, value in enumerate(texts):
                 own = value.as_py() or ""
                 known = pattern_spans(own)
@@ -198,8 +218,8 @@ def scan(text: Column | str, network: Network) -> Column:
                     start, end = token.span()
                     if not any(span[0] < end and start < span[1] for span in known):
                         open_tokens.append((row, start, end))
-                        windows.append(window(own, start, end))
-            for (row, start, end), score in zip(open_tokens, network.score(windows)):
+                        shown.append([window(own, *place) for place in places(start, end)])
+            for (row, start, end), score in zip(open_tokens, network.score_tokens(shown)):
                 if score > network.threshold:
                     found[row] = [*found[row], (start, end, "model")]
             names = ("start", "end", "kind")
