@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dumpscope.llm.stored import stored
+
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is hit.
 WORDS_PER_HIT = 20
@@ -230,12 +232,18 @@ def find_items(
     exclusive), items (sorted ids) and rest (the text without the spans; null if no span).
 
     ``items`` has item_id and text.  Test sets are small beside a corpus; however many
-    items there are, a task holds the automaton of one block at a time for each search.
+    items there are, one block at a time is read and searched, and what it adds is stored
+    before the next.
     """
     documents = documents.withColumn(into, F.lit(None).cast(FOUND))
-    for block in list(item_blocks(items, block_words=block_words)) or [()]:
-        documents = documents.withColumn(into, _search(block, window)(F.col(text), F.col(into)))
-    return documents
+    blocks = item_blocks(items, block_words=block_words)
+    block = next(blocks, ())
+    while True:
+        searched = documents.withColumn(into, _search(block, window)(F.col(text), F.col(into)))
+        block = next(blocks, None)
+        if block is None:
+            return searched
+        documents = stored(searched, "searched-documents")
 
 
 def n_hit(found: str = "found") -> Column:
