@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.llm import bpe, decontaminate, language, lm, neardup, passages, quality, secrets, webtext
+from dumpscope.llm import bpe, decontaminate, language, lexical, lm, neardup, passages, quality, secrets, toxicity, webtext
 from dumpscope.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -129,3 +129,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     texts = webtext.extract(read_table(spark, folder, "pages", ["page_id", "url", "html"]))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learnt from two thirds of the labelled ones."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text"])
+    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"])
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    model = toxicity.learn(documents.filter(~held_out).join(labels, "doc_id"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return lexical.search(documents, read_table(spark, folder, "benchmark", ["item_id", "text"]), size=50)
