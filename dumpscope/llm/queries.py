@@ -136,7 +136,7 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents", ["doc_id", "text"])
     labels = read_table(spark, folder, "labels", ["doc_id", "toxic"])
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
-    model = toxicity.learn(documents.filter(~held_out).join(labels, "doc_id"))
+    model = toxicity.learn(documents, labels.filter(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
