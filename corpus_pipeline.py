@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpscope.llm import bpe, decontaminate, neardup, quality, queries, secrets
-from dumpscope.llm.stored import stored
+from dumpscope.sinks.storage import stored
 from dumpscope.sources.tables import read_table
 
 

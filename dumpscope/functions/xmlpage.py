@@ -42,9 +42,12 @@ class _Page:
     __slots__ = (
         "depth", "title", "has_revision", "in_first_revision", "timestamp",
         "categories", "crosslanguages", "capture_depth", "capture", "target", "namespaces",
+        "with_body", "body",
     )
 
-    def __init__(self):
+    def __init__(self, with_body=False):
+        self.with_body = with_body
+        self.body = None
         self.depth = 0
         self.title = None
         self.has_revision = False
@@ -76,6 +79,8 @@ class _Page:
                 self._begin("crosslanguage")
             elif name == "timestamp" and self.timestamp is None:
                 self._begin("timestamp")
+            elif name == "text" and self.with_body and self.body is None:
+                self._begin("body")
 
     def _begin(self, target):
         self.target = target
@@ -94,6 +99,8 @@ class _Page:
                 self.title = value
             elif self.target == "timestamp":
                 self.timestamp = value
+            elif self.target == "body":
+                self.body = value
             elif self.target == "category":
                 self.categories.append(value)
             else:
@@ -106,7 +113,23 @@ class _Page:
         self.namespaces.pop()
 
 
-def parse_page(xml: str):
+def _parses(xml: str | None, handler) -> bool:
+    """Feed a record to ``handler``; False if it is missing or not well-formed XML 1.0."""
+    if xml is None:
+        return False
+    parser = expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler = handler.start
+    parser.EndElementHandler = handler.end
+    parser.CharacterDataHandler = handler.text
+    try:
+        parser.Parse(xml, True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+def parse_page(xml: str | None, with_body: bool = False):
     """Return (status, title, revision_ts, categories, crosslanguages) for one record.
 
     ``status`` is ``ok``, ``malformed_xml`` (not well-formed XML 1.0, an
@@ -114,23 +137,16 @@ def parse_page(xml: str):
     direct ``revision`` child; an empty ``<revision/>`` counts as present).
     A value is the element's own text with entities and CDATA decoded and
     child elements left out, trimmed of U+0000..U+0020; an empty element
-    gives ``''``.
+    gives ``''``.  ``with_body`` adds the first revision's first ``text``.
     """
-    if xml is None:
-        return (MALFORMED, None, None, None, None)
-    page = _Page()
-    parser = expat.ParserCreate()
-    parser.buffer_text = True
-    parser.StartElementHandler = page.start
-    parser.EndElementHandler = page.end
-    parser.CharacterDataHandler = page.text
-    try:
-        parser.Parse(xml, True)
-    except expat.ExpatError:
-        return (MALFORMED, None, None, None, None)
-    if not page.has_revision:
-        return (MISSING_REVISION, page.title, None, None, None)
-    return (OK, page.title, page.timestamp, page.categories, page.crosslanguages)
+    page = _Page(with_body)
+    if not _parses(xml, page):
+        found = (MALFORMED, None, None, None, None)
+    elif not page.has_revision:
+        found = (MISSING_REVISION, page.title, None, None, None)
+    else:
+        found = (OK, page.title, page.timestamp, page.categories, page.crosslanguages)
+    return (*found, page.body if found[0] == OK else None) if with_body else found
 
 
 @pandas_udf(PARSED_SCHEMA)
@@ -140,3 +156,69 @@ def parse_page_udf(xml: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(
         rows, columns=["status", "title", "revision_ts", "categories", "crosslanguages"]
     )
+
+
+@pandas_udf(T.StructType([*PARSED_SCHEMA, T.StructField("body", T.StringType())]))
+def parse_article_udf(xml: pd.Series) -> pd.DataFrame:
+    """Like :func:`parse_page_udf`, with the page's body."""
+    rows = [parse_page(x, with_body=True) for x in xml]
+    return pd.DataFrame(rows, columns=[*PARSED_SCHEMA.names, "body"])
+
+
+class _Fields:
+    """Expat callbacks that keep the value at the end of each path of first direct children."""
+
+    def __init__(self, paths: list[tuple[str, ...]]):
+        self.paths = paths
+        self.values: list[str | None] = [None] * len(paths)
+        self.open: list[list[str] | None] = [None] * len(paths)
+        # steps of each path that were met, and of these, how many are still open
+        self.met = [0] * len(paths)
+        self.inside = [0] * len(paths)
+        self.namespaces = [""]
+
+    def start(self, name, attrs):
+        above = len(self.namespaces) - 2
+        self.namespaces.append(attrs.get("xmlns", self.namespaces[-1]))
+        if self.namespaces[-1] or above < 0:
+            return
+        for at, path in enumerate(self.paths):
+            if self.inside[at] == self.met[at] == above < len(path) and path[above] == name:
+                self.met[at] = self.inside[at] = above + 1
+                if above + 1 == len(path):
+                    self.open[at] = []
+
+    def text(self, data):
+        for at, path in enumerate(self.paths):
+            if self.open[at] is not None and len(self.namespaces) == len(path) + 2:
+                self.open[at].append(data)
+
+    def end(self, _name):
+        self.namespaces.pop()
+        for at in range(len(self.paths)):
+            if self.inside[at] and self.inside[at] == len(self.namespaces) - 1:
+                self.inside[at] -= 1
+                if self.open[at] is not None:
+                    self.values[at] = "".join(self.open[at]).strip(TRIM_CHARS)
+                    self.open[at] = None
+
+
+def read_fields(xml: str | None, paths: list[tuple[str, ...]]) -> list[str | None] | None:
+    """The value at each path below the root, or None for a record that isn't well-formed.
+
+    A path names the first direct child to enter at each level; values are as in
+    :func:`parse_page`, and missing elements give None.
+    """
+    fields = _Fields(paths)
+    return fields.values if _parses(xml, fields) else None
+
+
+def fields_udf(**paths: tuple[str, ...]):
+    """A pandas UDF from records to a struct of ``ok`` (well-formed) and the value at each of ``paths``."""
+    schema = T.StructType([T.StructField("ok", T.BooleanType()), *(T.StructField(name, T.StringType()) for name in paths)])
+
+    def read(xml: pd.Series) -> pd.DataFrame:
+        rows = [read_fields(x, list(paths.values())) for x in xml]
+        return pd.DataFrame([(row is not None, *(row or [None] * len(paths))) for row in rows], columns=schema.names)
+
+    return pandas_udf(read, schema)

@@ -34,6 +34,9 @@ TEMPLATE_PATTERN = (
     r'(?s)^(.*?),"?\{\{Infobox[' + _WS + r'+]([A-Za-z0-9_' + _WS + r']+)'
 )
 
+# The same rule, with the infobox and all that follows it as group 1.
+INFOBOX_PATTERN = r'(?s)^.*?,"?(\{\{Infobox[' + _WS + r'+][A-Za-z0-9_' + _WS + r'].*)$'
+
 
 def distinct_lines(lines: DataFrame, **values: Column) -> DataFrame:
     """file_name, line_no and the given ``values`` of each line, once per line."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpscope.functions.dates import revision_date
-from dumpscope.functions.xmlpage import MALFORMED, MISSING_REVISION, OK, parse_page_udf
+from dumpscope.functions.xmlpage import MALFORMED, MISSING_REVISION, OK, parse_article_udf, parse_page_udf
 from dumpscope.sources.records import frame_records
 from dumpscope.sources.tables import with_wiki
 
@@ -89,6 +89,15 @@ def page_table(segments: DataFrame, files: DataFrame) -> DataFrame:
     return pages_from_parsed(parse_records(frame_records(segments)), files)
 
 
+def articles(records: DataFrame) -> DataFrame:
+    """Usable pages of framed records with their ``body`` (NULL if the first revision has no text).
+
+    The wiki is left to be added once the body has served, so that no join moves it.
+    """
+    parsed = records.select("file_name", "record_no", parse_article_udf.asNondeterministic()("xml").alias("p"))
+    return parsed.filter(F.col("p.status") == OK).select("file_name", "record_no", "p.*").drop("status")
+
+
 def rejected_records(segments: DataFrame) -> DataFrame:
     """Frame and parse dump chunks and list the unusable records with their reason."""
     return rejects_from_parsed(parse_records(frame_records(segments)))

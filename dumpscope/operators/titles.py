@@ -92,8 +92,13 @@ def revision_instant(ts) -> F.Column:
     return F.when(ts.rlike(INSTANT_PATTERN), F.try_to_timestamp(ts, F.lit(INSTANT_FORMAT)))
 
 
-def latest_pages(pages: DataFrame, files: DataFrame, per: tuple[str, ...] = ("wiki", "title")) -> DataFrame:
-    """One current page per (wiki, title), or per other columns that include them.
+def latest_pages(
+    pages: DataFrame,
+    files: DataFrame,
+    per: tuple[str, ...] = ("wiki", "title"),
+    columns: tuple[str, ...] = ("file_name", "record_no", "revision_ts", "categories", "crosslanguages"),
+) -> DataFrame:
+    """One current page per (wiki, title), or per other columns that include them, with its ``columns``.
 
     The winner has the greatest revision instant (pages without one lose),
     then the later dump date of its file (unlisted files count as earliest),
@@ -102,7 +107,7 @@ def latest_pages(pages: DataFrame, files: DataFrame, per: tuple[str, ...] = ("wi
     shuffle.
     """
     dates = files.select("file_name", "dump_date")
-    ranked = pages.filter(F.col("title").isNotNull()).join(dates, "file_name", "left")
+    ranked = pages.filter(F.col("title").isNotNull()).drop("dump_date").join(dates, "file_name", "left")
     instant = revision_instant(F.col("revision_ts"))
     key = F.struct(
         instant.isNotNull().alias("has_instant"),
@@ -112,11 +117,10 @@ def latest_pages(pages: DataFrame, files: DataFrame, per: tuple[str, ...] = ("wi
         F.col("file_name"),
         F.col("record_no"),
     )
-    columns = ("file_name", "record_no", "revision_ts", "categories", "crosslanguages")
     payload = F.struct(*(c for c in columns if c not in per))
     return (
         ranked.groupBy(*per)
         .agg(F.max_by(payload, key).alias("w"))
         .select(*per, "w.*")
-        .select("wiki", "title", *columns)
+        .select(*dict.fromkeys(["wiki", "title", *per, *columns]))
     )

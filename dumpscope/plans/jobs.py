@@ -12,6 +12,7 @@ once.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,22 +196,25 @@ def dump_profile_reports(
     """
     folder = out_dir or new_work_dir(spark, "dump_profile_reports")
     p = _parsed_once(spark, base, folder)
-    parts = {
+    return write_keyed_reports(spark, profile_counts(p, as_of), folder)
+
+
+def profile_counts(p: DataFrame, as_of) -> dict[str, DataFrame]:
+    """key, n of the category, cross-language, revision-day and recency reports over a page table."""
+    return {
         "category": counts.category_counts(p).select(F.col("category").alias("key"), "n"),
-        "crosslanguage": counts.crosslanguage_counts(p).select(
-            F.col("crosslanguage").alias("key"), "n"
-        ),
-        "revision_day": counts.revision_day_counts(p).select(
-            F.col("revision_day").alias("key"), "n"
-        ),
+        "crosslanguage": counts.crosslanguage_counts(p).select(F.col("crosslanguage").alias("key"), "n"),
+        "revision_day": counts.revision_day_counts(p).select(F.col("revision_day").alias("key"), "n"),
         "recency": recency.page_recency_rows(p, as_of, "ranges")
         .groupBy(F.col("bucket").alias("key"))
         .agg(F.count(F.lit(1)).alias("n")),
     }
-    union = None
-    for name, df in parts.items():
-        tagged = df.select(F.lit(name).alias("report"), "key", "n")
-        union = tagged if union is None else union.unionByName(tagged)
+
+
+def write_keyed_reports(spark: SparkSession, parts: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Store all reports (key, n) as one table of report, key, n, and write each as text to its own folder."""
+    tagged = [df.select(F.lit(name).alias("report"), "key", "n") for name, df in parts.items()]
+    union = functools.reduce(DataFrame.unionByName, tagged)
     result = _stored(spark, union, f"{folder}/result")
     for name in parts:
         write_report(

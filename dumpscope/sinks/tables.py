@@ -1,4 +1,4 @@
-"""Stored tables kept current across runs: page table + quarantine, category totals, latest pages.
+"""Stored tables kept current across runs: page table + quarantine, category totals, latest pages, page history.
 
 Every job here is restartable.  Work is recorded only after its output is
 committed, and a rerun redoes unrecorded work into fresh folders instead of
@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from dumpscope.operators.pages import (
     PAGE_COLUMNS,
@@ -69,7 +70,11 @@ def _marks(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _current_rows(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
     """The rows of ``part`` that the last run to read each file wrote."""
-    marks = _marks(spark, table_dir)
+    return _rows_of_runs(spark, table_dir, _marks(spark, table_dir), part, schema)
+
+
+def _rows_of_runs(spark: SparkSession, table_dir: str, marks: DataFrame, part: str, schema: str) -> DataFrame:
+    """The rows of ``part`` of each file in ``marks``, as its run wrote them."""
     runs = [row["run"] for row in marks.select("run").distinct().collect()]
     written = [run for run in runs if path_exists(spark, f"{table_dir}/data/{run}/part={part}")]
     if not written:
@@ -245,3 +250,80 @@ def upsert_latest_pages(
 
 def read_latest_pages(spark: SparkSession, files: DataFrame, table_dir: str) -> DataFrame:
     return latest_pages(_current_rows(spark, table_dir, "best", PAGE_SCHEMA), files)
+
+
+# -------------------------------------------------------------- page history
+
+HISTORY_SCHEMA = (
+    "wiki string, title string, version bigint, valid_from date, valid_to date,"
+    " revision_ts string, categories array<string>, crosslanguages array<string>"
+)
+
+
+def merge_page_history(spark: SparkSession, segments: DataFrame, files: DataFrame, table_dir: str) -> DataFrame:
+    """Merge new or changed dump files into the stored history of every page; return the history.
+
+    A run writes the best page per (wiki, title) of each listed file it reads.  Then
+    it writes the history of the wikis of these files anew, from what all dumps say
+    about them, so dumps may arrive in any order; other wikis keep theirs.  Without
+    new or changed files nothing is written.
+    """
+    segments = segments.join(files.select("file_name"), "file_name", "left_semi")
+    version, run, marks, changed = _new_run(spark, segments, table_dir)
+    if not changed.isEmpty():
+        given = segments.join(changed, "file_name", "left_semi") if version > 1 else segments
+        fresh = pages_from_parsed(parse_records(frame_records(given)), files)
+        best = latest_pages(fresh, files, per=("wiki", "title", "file_name"))
+        best.write.mode("errorifexists").parquet(f"{table_dir}/data/{run}/part=best")
+        now = marks.join(changed.select("file_name"), "file_name", "left_anti").unionByName(changed)
+        touched = changed.select("file_name").join(files, "file_name").select("wiki").distinct()
+        seen = _rows_of_runs(spark, table_dir, now, "best", PAGE_SCHEMA).join(touched, "wiki", "left_semi")
+        page_versions(seen, files).write.mode("errorifexists").parquet(f"{table_dir}/{run}/history")
+        earlier = _history_runs(spark, table_dir).join(touched, "wiki", "left_anti")
+        earlier.unionByName(touched.withColumn("run", F.lit(run))).write.mode("errorifexists").parquet(f"{table_dir}/{run}/wikis")
+        _end_run(spark, table_dir, version, run, marks, changed)
+    return read_page_history(spark, table_dir)
+
+
+def page_versions(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """The versions of each title, from its pages in dumps of several dates.
+
+    One page stands for each dump date.  A version lasts until a later dump has the
+    title with another revision time, categories or links; dumps without the title
+    change nothing.
+    """
+    dated = latest_pages(pages, files, per=("wiki", "title", "dump_date"))
+    by_date = Window.partitionBy("wiki", "title").orderBy("dump_date")
+    state = F.struct("revision_ts", "categories", "crosslanguages")
+    begun = dated.withColumn("before", F.lag(state).over(by_date)).filter(F.col("before").isNull() | ~state.eqNullSafe(F.col("before")))
+    return begun.select(
+        "wiki",
+        "title",
+        F.row_number().over(by_date).cast("long").alias("version"),
+        F.col("dump_date").alias("valid_from"),
+        F.lead("dump_date").over(by_date).alias("valid_to"),
+        "revision_ts",
+        "categories",
+        "crosslanguages",
+    )
+
+
+def _history_runs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """wiki, run: which run last wrote the history of each wiki."""
+    current = read_marker(spark, table_dir)
+    if current is None:
+        return spark.createDataFrame([], "wiki string, run string")
+    return spark.read.schema("wiki string, run string").parquet(f"{table_dir}/{current[1]}/wikis")
+
+
+def read_page_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored history."""
+    runs = _history_runs(spark, table_dir)
+    names = [row["run"] for row in runs.select("run").distinct().collect()]
+    if not names:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    rows = spark.read.schema(HISTORY_SCHEMA).parquet(*(f"{table_dir}/{name}/history" for name in names))
+    if len(names) == 1:
+        return rows
+    written_by = F.regexp_extract(F.col("_metadata.file_path"), "/(v=[^/]+)/history/", 1)
+    return rows.withColumn("run", written_by).join(runs, ["wiki", "run"], "left_semi").drop("run")

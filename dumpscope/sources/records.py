@@ -94,6 +94,8 @@ def frame_with_state(segments, start_tag, end_tag, block_chunks):
     #    chunks; gather look-ahead text from the following chunks of the block.
     chunks = (
         segments.select("file_name", "seq", "content")
+        # an empty chunk adds nothing, and would use up the look-ahead over the next ones
+        .filter(F.col("content") != "")
         .withColumn("blk", F.floor(F.col("seq") / F.lit(block_chunks)).cast("long"))
         # the only exchange of chunk text: repeated deliveries are dropped by
         # partial aggregation before the shuffle, so copies of one chunk never

@@ -81,3 +81,11 @@ def test_random_texts_and_cuts(spark, seed):
         rows += cut
     rnd.shuffle(rows)
     assert run(spark, rows, block_chunks=rnd.choice([1, 2, 3, 7, 1024])) == frame_rows(rows)
+
+
+def test_many_empty_chunks_inside_a_tag(spark):
+    text = "<page>one</page><page>two</page>"
+    for cut in range(len(text) + 1):
+        rows = [("a", 0, text[:cut]), *(("a", at, "") for at in range(1, 21)), ("a", 21, text[cut:])]
+        if cut % 5 == 3 or "<" in text[max(0, cut - 2) : cut]:
+            assert run(spark, rows, block_chunks=4) == frame_rows(rows)
