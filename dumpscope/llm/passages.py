@@ -7,8 +7,10 @@ no difference, and no run crosses two documents.
 Every run of LENGTH bytes is filed under its anchor, the run of GRAM bytes in it
 with the smallest hash, so equal runs have equal anchors.  Neighbouring runs
 share an anchor and form a segment, and one row stands for each segment.  A
-segment that an earlier document has in the same form goes whole.  Where only
-the anchor is shared, the single runs of the segment are compared.
+segment that an earlier document has in the same form goes whole.  A run that only
+parts of two segments share reaches at least SIDE bytes to the left or to the right,
+counted with the anchor.  So where different segments agree on one of these sides,
+their single runs are compared.
 
 A null or empty text keeps its (no) bytes.
 """
@@ -27,6 +29,7 @@ from pyspark.sql import Window
 from dumpscope.sinks.storage import stored
 
 LENGTH, GRAM = 50, 16
+SIDE = GRAM + (LENGTH - GRAM + 1) // 2
 
 #: Bits of a position that break ties between equal hashes; windows are far shorter.
 _PLACE_BITS = 24
@@ -59,11 +62,11 @@ def run_hashes(data: bytes, size: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, segment hash, first run, number of runs) of the segments of a text."""
+def segments(data: bytes) -> tuple[np.ndarray, ...]:
+    """(anchor hash, segment hash, left and right side in half a hash each, first run, number of runs) of the segments of a text."""
     runs = len(data) - LENGTH + 1
     if runs < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 5
     grams = run_hashes(data, GRAM)
     place = np.uint64((1 << _PLACE_BITS) - 1)
     least = (grams & ~place) | (np.arange(len(grams), dtype=np.uint64) & place)
@@ -79,7 +82,12 @@ def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     # The first and last run and the place of the anchor between them tell the whole segment.
     own = run_hashes(data, LENGTH)
     whole = own[starts] * _power(3) + own[starts + counts - 1] * _power(2) + (counts * LENGTH + anchors[starts] - starts).astype(np.uint64)
-    return grams[anchors[starts]].view(np.int64), whole.view(np.int64), starts, counts
+    # A side that the text cuts off is 0, like all others.
+    both = np.zeros(len(data) + SIDE, np.uint64)
+    both[SIDE - GRAM : len(data) - GRAM + 1] = run_hashes(data, SIDE) >> np.uint64(32)
+    own_anchors = anchors[starts]
+    sides = (both[own_anchors] << np.uint64(32)) | both[own_anchors + SIDE - GRAM]
+    return grams[own_anchors].view(np.int64), whole.view(np.int64), sides.view(np.int64), starts, counts
 
 
 def _lists(ends: list[int], columns: dict[str, np.ndarray]) -> pa.ListArray:
@@ -91,11 +99,11 @@ def segments_of(text: Column | str) -> Column:
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [segments((own.as_py() or "").encode("utf-8")) for own in texts] or [segments(b"")]
-            anchor, whole, start, runs = map(np.concatenate, zip(*found))
-            columns = {"anchor": anchor, "segment": whole, "start": start.astype(np.int32), "runs": runs.astype(np.int32)}
+            anchor, whole, sides, start, runs = map(np.concatenate, zip(*found))
+            columns = {"anchor": anchor, "segment": whole, "sides": sides, "start": start.astype(np.int32), "runs": runs.astype(np.int32)}
             yield _lists([len(own[0]) for own in found][: len(texts)], columns)
 
-    return F.arrow_udf(cut, "array<struct<anchor:bigint,segment:bigint,start:int,runs:int>>").asNondeterministic()(text)
+    return F.arrow_udf(cut, "array<struct<anchor:bigint,segment:bigint,sides:bigint,start:int,runs:int>>").asNondeterministic()(text)
 
 
 def runs_of(text: Column | str, wanted: Column | str) -> Column:
@@ -139,17 +147,23 @@ def remove(text: Column | str, repeated: Column | str) -> Column:
 def _repeated_runs(documents: DataFrame) -> DataFrame:
     """(doc_id, start, runs): runs of bytes that also start in an earlier document."""
     rows = documents.select("doc_id", F.explode(segments_of("text")).alias("s")).select("doc_id", "s.*")
-    by_anchor, by_segment = Window.partitionBy("anchor"), Window.partitionBy("anchor", "segment")
+    by_segment = Window.partitionBy("anchor", "segment")
+
+    def differs(side: Column) -> Column:
+        """Whether other segments around the anchor look the same on this side."""
+        alike = Window.partitionBy("anchor", side)
+        return F.min("segment").over(alike) < F.max("segment").over(alike)
+
     filed = rows.select(
         "doc_id",
         "start",
         "runs",
         (F.min("doc_id").over(by_segment) < F.col("doc_id")).alias("repeated"),
-        (F.min("segment").over(by_anchor) < F.max("segment").over(by_anchor)).alias("varied"),
+        (differs(F.shiftright("sides", 32)) | differs(F.col("sides").bitwiseAND(0xFFFFFFFF))).alias("varied"),
     )
     filed = stored(filed.filter("repeated OR varied"), "segments")
     # Only the first document with a segment has to show its single runs.
-    varied = filed.filter("NOT repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("wanted"))
+    varied = filed.filter("varied AND NOT repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("wanted"))
     runs = documents.join(varied, "doc_id").select("doc_id", F.explode(runs_of("text", "wanted")).alias("r"))
     again = runs.select("doc_id", "r.*").withColumn("first", F.min("doc_id").over(Window.partitionBy("run")))
     single = again.filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("runs"))
