@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dumpscope.llm import bpe, decontaminate, neardup, quality, queries, secrets
 from dumpscope.sinks.storage import stored
-from dumpscope.sources.tables import read_table
+from dumpscope.sources.tables import read_table, unused_name
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,11 +26,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows have a stored key of their own, because ids may be missing or repeated.
     """
-    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = neardup.near_duplicates(docs, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return docs.join(first, "_row", "left_semi").select(*(column for column in docs.columns if column != "_row"))
+    row, columns = unused_name(docs, "row"), docs.columns
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = neardup.near_duplicates(docs, row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = groups.join(docs.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return docs.join(first, row, "left_semi").select(*columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,3 +70,11 @@ def with_wiki(df: DataFrame, files: DataFrame) -> DataFrame:
         .withColumn("wiki", F.coalesce(F.col("_listed_wiki"), file_wiki()))
         .drop("_listed_wiki")
     )
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to be no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
