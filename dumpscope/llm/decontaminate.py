@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dumpscope.sinks.storage import stored
+from dumpscope.sources.tables import unused_name
 
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is hit.
@@ -257,7 +258,7 @@ def contaminated(found: str = "found", words_per_hit: int = WORDS_PER_HIT) -> Co
 
 def remove_items(documents: DataFrame, items: DataFrame, text: str = "text", **limits) -> DataFrame:
     """Drop contaminated documents and cut the matching passages out of the others."""
-    found = "_found"
+    found = unused_name(documents, "found")
     searched = find_items(documents, items, text, found, **limits)
     return (
         searched.filter(~contaminated(found))

@@ -36,6 +36,8 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 def letters(text: str | None) -> bytes:
     """The letters of a text in lower case, words apart by one space; empty if it has none."""
+    if not any(map(str.isalpha, text or "")):
+        return b""  # signs such as fractions count as part of words, but aren't letters
     return _NOT_LETTERS.sub(" ", text or "").strip().lower().encode("utf-8")
 
 

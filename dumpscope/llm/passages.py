@@ -30,6 +30,9 @@ from dumpscope.sinks.storage import stored
 
 LENGTH, GRAM = 50, 16
 SIDE = GRAM + (LENGTH - GRAM + 1) // 2
+#: One number tells where a segment starts, how many runs it has, and part of a hash of its left
+#: and of its right side, from the lowest bits to the highest.
+START_BITS, RUN_BITS, SIDE_BITS = 31, 6, 13
 
 #: Bits of a position that break ties between equal hashes; windows are far shorter.
 _PLACE_BITS = 24
@@ -63,10 +66,10 @@ def run_hashes(data: bytes, size: int) -> np.ndarray:
 
 
 def segments(data: bytes) -> tuple[np.ndarray, ...]:
-    """(anchor hash, segment hash, left and right side in half a hash each, first run, number of runs) of the segments of a text."""
+    """(anchor hash, segment hash, place and sides) of the segments of a text."""
     runs = len(data) - LENGTH + 1
     if runs < 1:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 3
     grams = run_hashes(data, GRAM)
     place = np.uint64((1 << _PLACE_BITS) - 1)
     least = (grams & ~place) | (np.arange(len(grams), dtype=np.uint64) & place)
@@ -83,11 +86,12 @@ def segments(data: bytes) -> tuple[np.ndarray, ...]:
     own = run_hashes(data, LENGTH)
     whole = own[starts] * _power(3) + own[starts + counts - 1] * _power(2) + (counts * LENGTH + anchors[starts] - starts).astype(np.uint64)
     # A side that the text cuts off is 0, like all others.
-    both = np.zeros(len(data) + SIDE, np.uint64)
-    both[SIDE - GRAM : len(data) - GRAM + 1] = run_hashes(data, SIDE) >> np.uint64(32)
-    own_anchors = anchors[starts]
-    sides = (both[own_anchors] << np.uint64(32)) | both[own_anchors + SIDE - GRAM]
-    return grams[own_anchors].view(np.int64), whole.view(np.int64), sides.view(np.int64), starts, counts
+    sides = np.zeros(len(data) + SIDE, np.int64)
+    sides[SIDE - GRAM : len(data) - GRAM + 1] = run_hashes(data, SIDE) >> np.uint64(64 - SIDE_BITS)
+    own = anchors[starts]
+    both = sides[own] | (sides[own + SIDE - GRAM] << SIDE_BITS)
+    place = starts | (counts << START_BITS) | (both << (START_BITS + RUN_BITS))
+    return grams[own].view(np.int64), whole.view(np.int64), place
 
 
 def _lists(ends: list[int], columns: dict[str, np.ndarray]) -> pa.ListArray:
@@ -99,11 +103,10 @@ def segments_of(text: Column | str) -> Column:
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [segments((own.as_py() or "").encode("utf-8")) for own in texts] or [segments(b"")]
-            anchor, whole, sides, start, runs = map(np.concatenate, zip(*found))
-            columns = {"anchor": anchor, "segment": whole, "sides": sides, "start": start.astype(np.int32), "runs": runs.astype(np.int32)}
+            columns = dict(zip(("anchor", "segment", "place"), map(np.concatenate, zip(*found))))
             yield _lists([len(own[0]) for own in found][: len(texts)], columns)
 
-    return F.arrow_udf(cut, "array<struct<anchor:bigint,segment:bigint,sides:bigint,start:int,runs:int>>").asNondeterministic()(text)
+    return F.arrow_udf(cut, "array<struct<anchor:bigint,segment:bigint,place:bigint>>").asNondeterministic()(text)
 
 
 def runs_of(text: Column | str, wanted: Column | str) -> Column:
@@ -147,19 +150,25 @@ def remove(text: Column | str, repeated: Column | str) -> Column:
 def _repeated_runs(documents: DataFrame) -> DataFrame:
     """(doc_id, start, runs): runs of bytes that also start in an earlier document."""
     rows = documents.select("doc_id", F.explode(segments_of("text")).alias("s")).select("doc_id", "s.*")
+    # all windows below lie within an anchor, so the rows move once
+    rows = rows.repartition("anchor")
     by_segment = Window.partitionBy("anchor", "segment")
 
     def differs(side: Column) -> Column:
-        """Whether other segments around the anchor look the same on this side."""
+        """Whether another segment around the anchor looks the same on this side."""
         alike = Window.partitionBy("anchor", side)
         return F.min("segment").over(alike) < F.max("segment").over(alike)
 
+    def bits(first: int, n: int) -> Column:
+        return F.shiftright("place", first).bitwiseAND((1 << n) - 1)
+
+    left = START_BITS + RUN_BITS
     filed = rows.select(
         "doc_id",
-        "start",
-        "runs",
+        bits(0, START_BITS).cast("int").alias("start"),
+        bits(START_BITS, RUN_BITS).cast("int").alias("runs"),
         (F.min("doc_id").over(by_segment) < F.col("doc_id")).alias("repeated"),
-        (differs(F.shiftright("sides", 32)) | differs(F.col("sides").bitwiseAND(0xFFFFFFFF))).alias("varied"),
+        (differs(bits(left, SIDE_BITS)) | differs(bits(left + SIDE_BITS, SIDE_BITS))).alias("varied"),
     )
     filed = stored(filed.filter("repeated OR varied"), "segments")
     # Only the first document with a segment has to show its single runs.

@@ -3,9 +3,10 @@
 Three patterns find credentials in every text.  The network reads the characters
 of every other long token with the text around it and adds those that look like
 a secret.  Overlapping windows cover a token from end to end, and the highest score
-counts, so a key deep inside a URL is seen too.  The network is trained on findings of the patterns, shown with and without
-their usual neighbours, against ordinary long tokens; the cut-off keeps
-``RECALL`` of the findings held back from training.
+counts, so a key deep inside a URL is seen too.  Where a pattern covers part of a
+token, the rest is judged by itself.  The network is trained on findings of the
+patterns and on random keys of many forms, against ordinary long tokens; the cut-off keeps ``RECALL`` of the findings and
+keys held back from training.
 
 A null text has no secrets.  Spans are code points, end exclusive, ordered by
 start and then by kind: assign, access, hex, model.
@@ -31,12 +32,20 @@ ACCESS, HEX = re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+")
 #: Shortest value, access key and hexadecimal string.
 LEAST = {"assign": 12, "access": 18, "hex": 16}
 #: What the network judges: every token this long of characters that secrets use.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+SHORTEST = 12
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST)
 
 #: Documents that training looks at, about; and the share of held-back findings to keep.
 SAMPLE_DOCUMENTS = 40_000
 RECALL = 0.98
 
+#: Random keys that training adds, their shortest length and how much longer they are on average, and the characters of their forms.
+KEYS, KEY_LENGTH, LONGER = 3_000, 16, 12
+_SMALL, _CAPITALS, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+KEY_FORMS = tuple(
+    characters + _DIGITS for characters in (_SMALL + _CAPITALS, _SMALL + _CAPITALS + "+/", _SMALL + _CAPITALS + "-_", _CAPITALS, _SMALL)
+)
+
 #: Characters shown to the network: before a window, of the token, and after it.
 BEFORE, INSIDE, AFTER = 12, 32, 4
 #: From one window of a token to the next.
@@ -154,25 +163,46 @@ class Network:
 
 def labelled_tokens(text: str) -> Iterator[tuple[tuple[bytes, ...], int]]:
     """The windows of each long token, and how many of them, which come first, show
-    what the patterns found: 0 for ordinary tokens.
-
-    A finding is also shown behind plain words, so that the network learns the
-    secret itself and not only its keyword.
-    """
+    what the patterns found: 0 for ordinary tokens."""
     known = pattern_spans(text)
     for token in CANDIDATE.finditer(text):
         start, end = token.span()
         if found := [span for span in known if span[0] < end and start < span[1]]:
-            value = re.split(r"[:=]", token[0])[-1] or token[0]
             shown = [any(span[0] < to and at < span[1] for span in found) for at, to in places(start, end)]
             own = sorted(zip(shown, places(start, end)), key=lambda place: not place[0])
             yield tuple(window(text, *place) for _, place in own), sum(shown)
-            alone = places(14, 14 + len(value))
-            yield tuple(window(f"such words as {value} here", *place) for place in alone), len(alone)
         else:
             yield tuple(window(text, *place) for place in places(start, end)), 0
 
 
+def random_keys(ordinary: list[tuple[bytes, ...]], seed: int = 2) -> Iterator[tuple[tuple[bytes, ...], int]]:
+    """Random keys in the form of :func:`labelled_tokens`: alone, behind a prefix, or at the end of an address.
+
+    They stand where ordinary tokens (given by their windows) do, so that only the keys tell them apart.
+    """
+    draw = np.random.default_rng(seed)
+    for _ in range(KEYS):
+        form = KEY_FORMS[draw.integers(len(KEY_FORMS))]
+        key = "".join(draw.choice(list(form), KEY_LENGTH + int(draw.exponential(LONGER))))
+        if draw.random() < 0.3:
+            key = "".join(draw.choice(list(_SMALL), draw.integers(2, 5))) + draw.choice(["_", "-"]) + key
+        is_address = draw.random() < 0.3
+        token = f"//host.example/path/{key}" if is_address else key
+        around = ordinary[draw.integers(len(ordinary))]
+        text = around[0][:BEFORE].decode("ascii") + token + around[-1][-AFTER:].decode("ascii")
+        # of an address, only the last window is sure to show the key
+        windows = [window(text, *place) for place in places(BEFORE, BEFORE + len(token))][-1 if is_address else 0 :]
+        yield tuple(windows), len(windows)
+
+
+def open_parts(start: int, end: int, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The parts of a token that no known span covers, if they are long enough to be judged."""
+    for low, high, _ in [*known, (end, end, "")]:
+        if min(low, end) - start >= SHORTEST:
+            yield start, min(low, end)
+        start = max(start, high)
+
+
 def train(documents: DataFrame, text: str = "text") -> Network:
     """Fit the network and its cut-off on about SAMPLE_DOCUMENTS documents picked by hash."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
@@ -189,6 +219,8 @@ def train(documents: DataFrame, text: str = "text") -> Network:
 
     found = sample.mapInArrow(tokens_of, "windows array<binary>, shown bigint").collect()
     rows = sorted({(tuple(map(bytes, row[0])), row[1]) for row in found})
+    ordinary = [windows for windows, shown in rows if not shown]
+    rows += random_keys(ordinary) if ordinary else []
     network = Network()
     labels = np.array([row[1] > 0 for row in rows], np.float32)
     if not 0 < labels.sum() < len(labels):
@@ -215,8 +247,7 @@ def scan(text: Column | str, network: Network) -> Column:
                 known = pattern_spans(own)
                 found.append(known)
                 for token in CANDIDATE.finditer(own):
-                    start, end = token.span()
-                    if not any(span[0] < end and start < span[1] for span in known):
+                    for start, end in open_parts(*token.span(), [span for span in known if span[1] > token.start()]):
                         open_tokens.append((row, start, end))
                         shown.append([window(own, *place) for place in places(start, end)])
             for (row, start, end), score in zip(open_tokens, network.score_tokens(shown)):
