@@ -35,14 +35,28 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/dumpscope/{name}-{uuid.uuid4().hex}"
 
 
+# Makes Spark remove the shuffle files of a query when it ends.
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under a new name in the shared folder and read it back.
 
-    What follows starts from the written rows, so a lost executor costs no rerun.
+    What follows starts from the written rows, so a lost executor costs no rerun, and
+    the shuffle files behind them free their disk space at once.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(CLEANUP_SETTING, None)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_SETTING)
+        else:
+            spark.conf.set(CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
