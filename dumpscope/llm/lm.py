@@ -15,6 +15,7 @@ null text or one without words has no score (null).
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,10 +37,13 @@ KEY_BITS, KEY_MASK = 32, (1 << 32) - 1
 _LOWER = bytes(code + 32 if 65 <= code <= 90 else code for code in range(256))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8").translate(_LOWER).split()
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
     from xxhash import xxh3_64_intdigest
 
-    words = (text or "").encode("utf-8").translate(_LOWER).split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -54,6 +58,19 @@ class FrequentWords:
         self.logs = np.concatenate([np.zeros(1), np.log(counts[order])])
         self.places = np.argsort(hashes[order])
         self.hashes = hashes[order][self.places]
+        #: Names of the words in this table that were read so far.
+        self.read_before: dict[bytes, int] = {}
+
+    def read(self, text: str | None) -> np.ndarray:
+        """The names of all words of a text."""
+        words = words_of(text)
+        names = np.fromiter(map(self.read_before.get, words, itertools.repeat(0)), np.int64, len(words))
+        new = np.flatnonzero(names == 0)
+        others = [words[at] for at in new]
+        names[new] = self.names(word_hashes(others))
+        for at in np.flatnonzero(self.are_held(names[new])):
+            self.read_before[others[at]] = int(names[new[at]])
+        return names
 
     def names(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -74,7 +91,7 @@ def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [word_hashes(own.as_py()) for own in batch.column(0)]
+            hashes = [word_hashes(words_of(own.as_py())) for own in batch.column(0)]
             words, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))})
 
@@ -96,7 +113,7 @@ def count_common_pairs(documents: DataFrame, frequent: FrequentWords, n_common:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [common_pairs(frequent.names(word_hashes(own.as_py())), n_common) for own in batch.column(0)]
+            keys = [common_pairs(frequent.read(own.as_py()), n_common) for own in batch.column(0)]
             pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "n": pa.array(n.astype(np.int64))})
 
@@ -113,7 +130,7 @@ def held_score(text: Column | str, frequent: FrequentWords, n_common: int, pairs
     def scored(texts: pa.Array) -> pa.Array:
         sizes, sums = [], []
         for own in texts:
-            names = frequent.names(word_hashes(own.as_py()))
+            names = frequent.read(own.as_py())
             found = common_pairs(names, n_common)
             at = np.searchsorted(keys, found)
             at = at[np.append(keys, -1)[at] == found]
@@ -140,7 +157,7 @@ def _counted(documents: DataFrame, frequent: FrequentWords, fields: list[str], p
 
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = [_distinct(pick(frequent.names(word_hashes(own.as_py())))) for own in texts]
+            rows = [_distinct(pick(frequent.read(own.as_py()))) for own in texts]
             ends = np.cumsum([0, *(len(row[0]) for row in rows)])
             columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *(row[at] for row in rows)])) for at in range(len(fields))]
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields))
@@ -183,8 +200,12 @@ def score_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         """What a known pair scores above backing off, but for counts that the task doesn't hold."""
         return F.col("times") * (F.log("total") - F.arrow_udf(logs, "double")(first, second) - F.lit(backoff))
 
+    def summed(gains: DataFrame) -> DataFrame:
+        """The sum of each document, stored, so that the many rows behind it leave the disk."""
+        return stored(gains.groupBy("doc_id").agg(F.sum("gain").alias("gain")), "score-parts")
+
     pairs = known(_counted(given, frequent, ["pair"], held_pairs), "pair")
-    gains = pairs.select("doc_id", gain(F.shiftright("pair", KEY_BITS), F.col("pair").bitwiseAND(KEY_MASK)).alias("gain"))
+    gains = summed(pairs.select("doc_id", gain(F.shiftright("pair", KEY_BITS), F.col("pair").bitwiseAND(KEY_MASK)).alias("gain")))
 
     # Pairs with other words, and those words alone, wait for the counts in the table.
     first, second = F.col("first"), F.col("second")
@@ -201,7 +222,7 @@ def score_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     waiting = pairs.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*").unionAll(words)
     found = waiting.join(counts.filter(~is_held), "word").select("doc_id", (F.col("score") + F.col("times") * F.log("n")).alias("gain"))
 
-    gains = gains.unionAll(found).groupBy(F.col("doc_id").alias("id")).agg(F.sum("gain").alias("gain"))
+    gains = gains.unionAll(summed(found)).groupBy(F.col("doc_id").alias("id")).agg(F.sum("gain").alias("gain"))
     own = given.select("doc_id", held_score("text", frequent, n_common, common, backoff).alias("own"))
     score = (F.col("own.score") + F.coalesce("gain", F.lit(0.0))) / F.nullif("own.n_words", F.lit(0))
     scored = own.join(gains, F.col("doc_id").eqNullSafe(F.col("id")), "left")

@@ -175,7 +175,7 @@ def _repeated_runs(documents: DataFrame) -> DataFrame:
     varied = filed.filter("varied AND NOT repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("wanted"))
     runs = documents.join(varied, "doc_id").select("doc_id", F.explode(runs_of("text", "wanted")).alias("r"))
     again = runs.select("doc_id", "r.*").withColumn("first", F.min("doc_id").over(Window.partitionBy("run")))
-    single = again.filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("runs"))
+    single = stored(again.filter("first < doc_id").select("doc_id", "start", F.lit(1).alias("runs")), "repeated-runs")
     return filed.filter("repeated").select("doc_id", "start", "runs").unionAll(single)
 
 
