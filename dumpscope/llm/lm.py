@@ -15,7 +15,6 @@ null text or one without words has no score (null).
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -58,19 +57,6 @@ class FrequentWords:
         self.logs = np.concatenate([np.zeros(1), np.log(counts[order])])
         self.places = np.argsort(hashes[order])
         self.hashes = hashes[order][self.places]
-        #: Names of the words in this table that were read so far.
-        self.read_before: dict[bytes, int] = {}
-
-    def read(self, text: str | None) -> np.ndarray:
-        """The names of all words of a text."""
-        words = words_of(text)
-        names = np.fromiter(map(self.read_before.get, words, itertools.repeat(0)), np.int64, len(words))
-        new = np.flatnonzero(names == 0)
-        others = [words[at] for at in new]
-        names[new] = self.names(word_hashes(others))
-        for at in np.flatnonzero(self.are_held(names[new])):
-            self.read_before[others[at]] = int(names[new[at]])
-        return names
 
     def names(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -78,6 +64,10 @@ class FrequentWords:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.places[at] + 1, hashes.view(np.int64))
 
+    def read(self, text: str | None) -> np.ndarray:
+        """The names of all words of a text."""
+        return self.names(word_hashes(words_of(text)))
+
     def are_held(self, names: np.ndarray) -> np.ndarray:
         return (names > 0) & (names < len(self.logs))
 
