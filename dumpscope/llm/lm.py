@@ -5,9 +5,9 @@ scores log(count(a b) / count(a)); any other backs off to BACKOFF times the shar
 of b among all words.  A document's score is the mean over its words; the first
 word always backs off.
 
-Words and pairs are counted exactly, in tables spread by hash and joined to those of
-each document.  Only the counts of frequent words, and of pairs of the most common
-ones, are held by every task; a fixed share of all words bounds their number.
+Words and pairs are counted exactly, in tables partitioned by hash.  Only the counts of
+frequent words, and of pairs of the most common ones, are held by every task; a fixed
+share of all words bounds their number.
 
 Words are runs of anything but space and U+0009..U+000D, A-Z in lower case.  A
 null text or one without words has no score (null).
@@ -15,6 +15,7 @@ null text or one without words has no score (null).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,17 +34,60 @@ COMMON = 2_000
 #: A pair of held words is one number: the first word's name in the upper bits.
 KEY_BITS, KEY_MASK = 32, (1 << 32) - 1
 
-_LOWER = bytes(code + 32 if 65 <= code <= 90 else code for code in range(256))
-
-
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8").translate(_LOWER).split()
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    from xxhash import xxh3_64_intdigest
-
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+#: Tasks read so many bytes of text at a time (more, where one text is longer).
+BLOCK_BYTES = 1 << 19
+#: Word hashes are polynomials of this number.
+BASE = 0x9E3779B97F4A7C15
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A random-looking number for every number, different ones for different ones."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+_BYTES = np.arange(256)
+_IN_WORD = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
+_WEIGHTS = _mixed(np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(BASE))
+
+
+@functools.lru_cache(2)
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
+def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in texts that lie end to end in ``data``, and how many each text has."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
+    inside = _IN_WORD[data]
+    goes_on = inside[:-1] & inside[1:]
+    cuts = ends[(ends > 0) & (ends < len(data))]
+    goes_on[cuts - 1] = False
+    starts = np.flatnonzero(inside & ~np.append(False, goes_on))
+    stops = np.flatnonzero(inside & ~np.append(goes_on, False)) + 1
+    size = 1 << len(data).bit_length()
+    sums = np.append(np.uint64(0), np.cumsum(_WEIGHTS[data] * _powers(BASE, size)[: len(data)]))
+    # What a word adds to the sums, moved back to where all words start.
+    hashes = _mixed((sums[stops] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), size)[starts])
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
+
+
+def read_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all words and the places of their texts, a block of whole texts at a time."""
+    if not len(texts):
+        return
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, places, data = texts.buffers()
+    places = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(places, places[first] + BLOCK_BYTES, "right")) - 1)
+        hashes, sizes = hash_words(data[places[first] : places[last]], places[first + 1 : last + 1] - places[first])
+        yield hashes, np.repeat(np.arange(first, last), sizes)
+        first = last
 
 
 class FrequentWords:
@@ -55,18 +99,26 @@ class FrequentWords:
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
         order = np.lexsort((hashes, -counts))
         self.logs = np.concatenate([np.zeros(1), np.log(counts[order])])
-        self.places = np.argsort(hashes[order])
-        self.hashes = hashes[order][self.places]
+        places = np.argsort(hashes[order])
+        # The last entry stands for no word, and ends every search.
+        self.hashes = np.append(hashes[order][places], np.uint64(2**64 - 1))
+        self.places = np.append(places + 1, -1)
+        # Where the hashes with the same first bits start; few share them.
+        bits = len(self.hashes).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+        self.longest = int(np.diff(self.starts, append=len(self.hashes)).max())
 
     def names(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return hashes.view(np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.places[at] + 1, hashes.view(np.int64))
+        at = self.starts[hashes >> self.shift]
+        for _ in range(self.longest):
+            at += self.hashes[at] < hashes
+        return np.where(self.hashes[at] == hashes, self.places[at], hashes.view(np.int64))
 
-    def read(self, text: str | None) -> np.ndarray:
-        """The names of all words of a text."""
-        return self.names(word_hashes(words_of(text)))
+    def read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The names of all words and the places of their texts, a block of whole texts at a time."""
+        for hashes, places in read_words(texts):
+            yield self.names(hashes), places
 
     def are_held(self, names: np.ndarray) -> np.ndarray:
         return (names > 0) & (names < len(self.logs))
@@ -81,21 +133,23 @@ def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [word_hashes(words_of(own.as_py())) for own in batch.column(0)]
-            words, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))})
+            for hashes, _ in read_words(batch.column(0)):
+                words, n = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"word": pa.array(words.view(np.int64)), "n": pa.array(n.astype(np.int64))})
 
     return documents.select(text).mapInArrow(counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def common_pairs(names: np.ndarray, n_common: int) -> np.ndarray:
-    """Keys of the pairs of two of the ``n_common`` most frequent words."""
-    common = (names > 0) & (names <= n_common)
-    return _keys(names, common[:-1] & common[1:])
+def pair_keys(names: np.ndarray, texts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and texts of the wanted pairs of neighbours; a pair lies within one text."""
+    wanted = wanted & (texts[:-1] == texts[1:])
+    return (names[:-1][wanted] << KEY_BITS) | names[1:][wanted], texts[:-1][wanted]
 
 
-def _keys(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return (names[:-1][wanted] << KEY_BITS) | names[1:][wanted]
+def common_pairs(names: np.ndarray, texts: np.ndarray, n_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and texts of the pairs of two of the ``n_common`` most frequent words."""
+    common = (names > 0) & (names <= n_common)
+    return pair_keys(names, texts, common[:-1] & common[1:])
 
 
 def count_common_pairs(documents: DataFrame, frequent: FrequentWords, n_common: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,9 +157,9 @@ def count_common_pairs(documents: DataFrame, frequent: FrequentWords, n_common:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [common_pairs(frequent.read(own.as_py()), n_common) for own in batch.column(0)]
-            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "n": pa.array(n.astype(np.int64))})
+            for names, texts in frequent.read(batch.column(0)):
+                pairs, n = np.unique(common_pairs(names, texts, n_common)[0], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "n": pa.array(n.astype(np.int64))})
 
     found = documents.select("text").mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     table = found.filter(F.col("n") >= MIN_COUNT).toArrow().sort_by("pair")
@@ -117,43 +171,35 @@ def held_score(text: Column | str, frequent: FrequentWords, n_common: int, pairs
     keys, counts = pairs
     gains = np.log(counts) - frequent.log_counts(keys >> KEY_BITS) - frequent.log_counts(keys & KEY_MASK) - backoff
 
-    def scored(texts: pa.Array) -> pa.Array:
-        sizes, sums = [], []
-        for own in texts:
-            names = frequent.read(own.as_py())
-            found = common_pairs(names, n_common)
+    def scored(column: pa.Array) -> pa.Array:
+        sizes, sums = np.zeros(len(column), np.int64), np.zeros(len(column))
+        for names, texts in frequent.read(column):
+            sizes += np.bincount(texts, minlength=len(column))
+            sums += np.bincount(texts, frequent.log_counts(names) + backoff, len(column))
+            found, texts = common_pairs(names, texts, n_common)
             at = np.searchsorted(keys, found)
-            at = at[np.append(keys, -1)[at] == found]
-            sizes.append(len(names))
-            sums.append(float(frequent.log_counts(names).sum() + len(names) * backoff + gains[at].sum()))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["n_words", "score"])
+            known = np.append(keys, -1)[at] == found
+            sums += np.bincount(texts[known], gains[at[known]], len(column))
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(sums)], ["n_words", "score"])
 
     return F.arrow_udf(scored, "struct<n_words:bigint,score:double>").asNondeterministic()(text)
 
 
-def _distinct(columns: list[np.ndarray]) -> list[np.ndarray]:
-    """The distinct rows, and how often each occurs."""
-    order = np.lexsort(columns)
-    columns = [column[order] for column in columns]
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    places = np.flatnonzero(new)
-    return [*(column[places] for column in columns), np.diff(places, append=len(order))]
-
+def _occurrences(documents: DataFrame, frequent: FrequentWords, fields: list[str], pick: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """doc_id and ``fields``: one row for everything that ``pick`` finds in the names of the words.
 
-def _counted(documents: DataFrame, frequent: FrequentWords, fields: list[str], pick: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
-    """doc_id, the distinct rows that ``pick`` makes of the names of a text's words, and times."""
-    fields = [*fields, "times"]
+    ``pick`` takes names and their texts, and returns the columns and, last, the text of each row.
+    """
 
-    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = [_distinct(pick(frequent.read(own.as_py()))) for own in texts]
-            ends = np.cumsum([0, *(len(row[0]) for row in rows)])
-            columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *(row[at] for row in rows)])) for at in range(len(fields))]
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields))
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, texts in frequent.read(batch.column(1)):
+                *columns, texts = pick(names, texts)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(texts)), *map(pa.array, columns)], ["doc_id", *fields])
 
-    rows = F.arrow_udf(counted, f"array<struct<{','.join(f'{field}:bigint' for field in fields)}>>").asNondeterministic()("text")
-    return documents.select("doc_id", F.explode(rows).alias("row")).select("doc_id", "row.*")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    schema = ", ".join([f"doc_id {kind}", *(f"{field} bigint" for field in fields)])
+    return documents.select("doc_id", "text").mapInArrow(found, schema)
 
 
 def score_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,54 +211,54 @@ def score_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     counts = stored(count_words(given), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     backoff = float(np.log(BACKOFF / max(1, total)))
-    is_held = F.col("n") * (1 << HELD_BITS) > total
-    held = counts.filter(is_held).toArrow()
+    held = counts.filter(F.col("n") * (1 << HELD_BITS) > total).toArrow()
     frequent = FrequentWords(held["word"].to_numpy().view(np.uint64), held["n"].to_numpy())
     n_common = int((held["n"].to_numpy() * COMMON > total).sum())
     common = count_common_pairs(given, frequent, n_common)
 
-    def held_pairs(names: np.ndarray) -> list[np.ndarray]:
-        known, usual = frequent.are_held(names), (names > 0) & (names <= n_common)
-        return [_keys(names, known[:-1] & known[1:] & ~(usual[:-1] & usual[1:]))]
-
-    def other_pairs(names: np.ndarray) -> list[np.ndarray]:
-        known = frequent.are_held(names)
-        wanted = ~(known[:-1] & known[1:])
-        return [names[:-1][wanted], names[1:][wanted]]
-
-    def known(pairs: DataFrame, *key: str) -> DataFrame:
-        return pairs.withColumn("total", F.sum("times").over(Window.partitionBy(*key))).filter(F.col("total") >= MIN_COUNT)
-
     def logs(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array(frequent.log_counts(first.to_numpy()) + frequent.log_counts(second.to_numpy()))
 
-    def gain(first: Column, second: Column) -> Column:
-        """What a known pair scores above backing off, but for counts that the task doesn't hold."""
-        return F.col("times") * (F.log("total") - F.arrow_udf(logs, "double")(first, second) - F.lit(backoff))
+    held_logs = F.arrow_udf(logs, "double")
 
     def summed(gains: DataFrame) -> DataFrame:
         """The sum of each document, stored, so that the many rows behind it leave the disk."""
         return stored(gains.groupBy("doc_id").agg(F.sum("gain").alias("gain")), "score-parts")
 
-    pairs = known(_counted(given, frequent, ["pair"], held_pairs), "pair")
-    gains = summed(pairs.select("doc_id", gain(F.shiftright("pair", KEY_BITS), F.col("pair").bitwiseAND(KEY_MASK)).alias("gain")))
-
-    # Pairs with other words, and those words alone, wait for the counts in the table.
-    first, second = F.col("first"), F.col("second")
-    first_held, second_held = (side.between(1, len(frequent.hashes)) for side in (first, second))
-    part = lambda word, score: F.struct(word.alias("word"), (-F.col("times")).alias("times"), score.alias("score"))
-    parts = F.array_compact(
-        F.array(
-            F.when(~first_held, part(first, F.col("gain"))),
-            F.when(~second_held, part(second, F.when(first_held, F.col("gain")).otherwise(0.0))),
-        )
+    def held_pairs(names: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
+        known, usual = frequent.are_held(names), (names > 0) & (names <= n_common)
+        return pair_keys(names, texts, known[:-1] & known[1:] & ~(usual[:-1] & usual[1:]))
+
+    pairs = _occurrences(given, frequent, ["pair"], held_pairs)
+    pairs = pairs.withColumn("n", F.count("*").over(Window.partitionBy("pair"))).filter(F.col("n") >= MIN_COUNT)
+    words = held_logs(F.shiftright("pair", KEY_BITS), F.col("pair").bitwiseAND(KEY_MASK))
+    gains = summed(pairs.select("doc_id", (F.log("n") - words - F.lit(backoff)).alias("gain")))
+
+    def other_words(names: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Words that aren't held, and their neighbours (0: none)."""
+        joined = texts[:-1] == texts[1:]
+        before, after = np.zeros_like(names), np.zeros_like(names)
+        before[1:], after[:-1] = names[:-1] * joined, names[1:] * joined
+        wanted = ~frequent.are_held(names)
+        return names[wanted], before[wanted], after[wanted], texts[wanted]
+
+    # All rows of a word meet in one task, which so knows its count and those of its pairs.  A pair
+    # of two such words is counted with its first; the second only takes its own count off.
+    words = _occurrences(given, frequent, ["word", "before", "after"], other_words).repartition("word")
+    n, n_before, n_after = (F.count("*").over(Window.partitionBy("word", *side)) for side in ([], ["before"], ["after"]))
+    words = words.select("doc_id", "before", "after", n.alias("n"), n_before.alias("n_before"), n_after.alias("n_after"))
+    known_before = (F.col("before") != 0) & (F.col("n_before") >= MIN_COUNT)
+    known_after = (F.col("after") != 0) & (F.col("n_after") >= MIN_COUNT)
+    before_held = F.col("before").between(1, len(frequent.logs) - 1)
+    gain = (
+        F.log("n") * (1 - known_before.cast("int") - known_after.cast("int"))
+        + F.when(known_before & before_held, F.log("n_before") - F.lit(backoff)).otherwise(0.0)
+        + F.when(known_after, F.log("n_after") - F.lit(backoff)).otherwise(0.0)
+        - held_logs(F.when(known_before, F.col("before")).otherwise(0), F.when(known_after, F.col("after")).otherwise(0))
     )
-    pairs = known(_counted(given, frequent, ["first", "second"], other_pairs), "first", "second").withColumn("gain", gain(first, second))
-    words = _counted(given, frequent, ["word"], lambda names: [names[~frequent.are_held(names)]]).withColumn("score", F.lit(0.0))
-    waiting = pairs.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*").unionAll(words)
-    found = waiting.join(counts.filter(~is_held), "word").select("doc_id", (F.col("score") + F.col("times") * F.log("n")).alias("gain"))
+    gains = gains.unionAll(summed(words.select("doc_id", gain.alias("gain"))))
 
-    gains = gains.unionAll(summed(found)).groupBy(F.col("doc_id").alias("id")).agg(F.sum("gain").alias("gain"))
+    gains = gains.groupBy(F.col("doc_id").alias("id")).agg(F.sum("gain").alias("gain"))
     own = given.select("doc_id", held_score("text", frequent, n_common, common, backoff).alias("own"))
     score = (F.col("own.score") + F.coalesce("gain", F.lit(0.0))) / F.nullif("own.n_words", F.lit(0))
     scored = own.join(gains, F.col("doc_id").eqNullSafe(F.col("id")), "left")

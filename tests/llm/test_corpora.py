@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from dumpscope.llm import lm, neardup, passages
@@ -112,3 +114,16 @@ def test_language_model_scores(spark, monkeypatch, held_bits):
             score += math.log(pairs[a, b] / single[a] if pairs[a, b] >= 2 else 0.4 * single[b] / total)
         assert row["n_words"] == len(own)
         assert abs(row["score"] - score / len(own)) < 1e-9
+
+
+def test_words_are_hashed_alike_wherever_they_stand():
+    texts = ["", None, "a\tb", "B  a\x0b", " ", "naïve É é", "ba", "x" * 9_000, None, "a" + " b" * 9_000 + " É"] * 99
+    column = pa.array(["cut off", *texts]).slice(1)
+    words = [(own or "").encode().lower().split() for own in texts]
+    found = list(lm.read_words(column))
+    hashes, places = (np.concatenate(part).tolist() for part in zip(*found))
+    assert len(found) > 1
+    assert places == [at for at, own in enumerate(words) for _ in own]
+    named = set(zip(hashes, (word for own in words for word in own)))
+    assert len(named) == len(dict(named)) == len({word for own in words for word in own})
+    assert list(lm.read_words(pa.array([], pa.string()))) == []
