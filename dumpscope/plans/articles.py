@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpscope.operators import counts, infobox, links, markup
+from dumpscope.operators import counts, infobox, links, markup, search
 from dumpscope.operators.pages import articles, parse_pages
 from dumpscope.operators.titles import latest_pages
 from dumpscope.plans.jobs import DEFAULT_AS_OF, profile_counts, write_keyed_reports
@@ -46,6 +46,19 @@ def wanted_pages(spark: SparkSession, base: str) -> DataFrame:
     return links.wanted_pages(stored(_linked_pages(spark, base), "linked-pages"), src.wikis(spark, base))
 
 
+def page_search_index(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write a full-text index of the current page of each title, and return it.
+
+    :func:`dumpscope.operators.search.search` looks words up in it.
+    """
+    folder = out_dir or new_work_dir(spark, "page_search_index")
+    files = src.dump_files(spark, base)
+    pages = src.with_wiki(page_bodies(spark, base).drop("categories", "crosslanguages"), files)
+    pages = stored(latest_pages(pages, files, columns=("body",)).select("wiki", "title", "body"), "current-bodies")
+    search.write_index(search.index_rows(pages), folder)
+    return spark.read.parquet(folder)
+
+
 def crosslanguage_article_groups(spark: SparkSession, base: str) -> DataFrame:
     """Group the articles of all languages that cross-language links join."""
     files = src.dump_files(spark, base)
