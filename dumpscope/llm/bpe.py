@@ -16,7 +16,7 @@ import base64
 import functools
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +106,12 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
+def token_counter(vocabulary: list[bytes]) -> Callable[[str], int]:
+    """A function that tells how many ids a text has."""
+    model = build_model(vocabulary)
+    return lambda text: len(_encoder(model)([text])[0]) // 4
+
+
 def encode(text: Column | str, vocabulary: list[bytes]) -> Column:
     """The ids of each text as an array of integers (empty for null)."""
     model = build_model(vocabulary)

@@ -7,8 +7,9 @@ A conversation longer than the budget gives several windows, cut between turns
 where the running sum of tokens would pass it.  Each later window repeats the
 system turn and as many of the last turns as fit ``history`` tokens.  The loss
 mask covers the text of assistant turns, each in one window only: repeated
-turns are never targets.  A turn longer than the budget has a window to itself,
-whole.
+turns are never targets.  Tokens are those of the turn as written, with its role and
+marks.  No turn is cut: where the system turn and one other pass the budget together,
+their window is longer than the budget, and repeats nothing else.
 
 Turns are ordered by turn, then role and text, nulls first; repeated rows are
 turns of their own.  A null role or text is empty.
@@ -45,8 +46,8 @@ def unescape(text: str) -> str:
 
 
 def count_tokens(text: str) -> int:
-    """Words and marks, a stand-in for a tokenizer's count."""
-    return len(re.findall(r"\w+|[^\w\s]", text))
+    """UTF-8 bytes: no byte-level tokenizer needs more tokens."""
+    return len(text.encode("utf-8"))
 
 
 def format_turn(role: str, text: str) -> tuple[str, int, int]:
@@ -84,7 +85,8 @@ def windows(
         return "".join(parts), loss, new_from, sums[-1]
 
     for role, text in turns:
-        turn = (role, format_turn(role, text), count(text))
+        written_turn = format_turn(role, text)
+        turn = (role, written_turn, count(written_turn[0]))
         if len(held) > n_old and sums[-1] + turn[2] > budget:
             yield written()
             # Repeat no more than the budget leaves room for beside the new turn.
@@ -111,7 +113,8 @@ def format_conversations(
     """One row per window: conv_id, window (from 0), formatted, loss (spans of code points),
     new_from (where turns begin that no earlier window holds) and n_tokens.
 
-    ``conversations`` has conv_id, turn, role and text.  Turns stream through
+    ``conversations`` has conv_id, turn, role and text; ``count`` gives the tokens of a
+    text, such as :func:`dumpscope.llm.bpe.token_counter` makes.  Turns stream through
     their task in order; no conversation is held as a whole.
     """
 
