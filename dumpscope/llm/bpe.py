@@ -106,10 +106,10 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def token_counter(vocabulary: list[bytes]) -> Callable[[str], int]:
-    """A function that tells how many ids a text has."""
+def token_counter(vocabulary: list[bytes]) -> Callable[[list[str]], list[int]]:
+    """A function that tells how many ids each text has."""
     model = build_model(vocabulary)
-    return lambda text: len(_encoder(model)([text])[0]) // 4
+    return lambda texts: [len(ids) // 4 for ids in _encoder(model)(texts)]
 
 
 def encode(text: Column | str, vocabulary: list[bytes]) -> Column:

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BUDGET, HISTORY = 1024, 256
+#: Turns whose tokens are counted in one call.
+TOGETHER = 200
 
 OPEN, ROLE, TEXT, CLOSE = "<s>", "[INST] ", " [/INST]", "</s>"
 _CONTROL = re.compile(r"\\|(?:<(?=/?s>)|\[(?=/?INST\]))")
@@ -45,9 +47,9 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
-def count_tokens(text: str) -> int:
+def count_bytes(texts: list[str]) -> list[int]:
     """UTF-8 bytes: no byte-level tokenizer needs more tokens."""
-    return len(text.encode("utf-8"))
+    return [len(text.encode("utf-8")) for text in texts]
 
 
 def format_turn(role: str, text: str) -> tuple[str, int, int]:
@@ -63,9 +65,9 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def windows(
-    turns: Iterator[tuple[str, str]], budget: int, history: int, count: Callable[[str], int]
+    turns: Iterator[tuple[str, tuple[str, int, int], int]], budget: int, history: int
 ) -> Iterator[tuple[str, list[dict[str, int]], int, int]]:
-    """(formatted, loss spans, where new turns begin, tokens) of each window.
+    """(formatted, loss spans, where new turns begin, tokens) of each window of turns (role, turn as written, tokens).
 
     Holds one window's turns at a time, so a conversation may be of any length.
     """
@@ -84,9 +86,7 @@ def windows(
             at += len(text)
         return "".join(parts), loss, new_from, sums[-1]
 
-    for role, text in turns:
-        written_turn = format_turn(role, text)
-        turn = (role, written_turn, count(written_turn[0]))
+    for turn in turns:
         if len(held) > n_old and sums[-1] + turn[2] > budget:
             yield written()
             # Repeat no more than the budget leaves room for beside the new turn.
@@ -96,7 +96,7 @@ def windows(
             n_old, sums = len(held), [0]
             for own in held:
                 sums.append(sums[-1] + own[2])
-        if not system and not n_old and not held and role == "system":
+        if not system and not n_old and not held and turn[0] == "system":
             system = [turn]
         held.append(turn)
         sums.append(sums[-1] + turn[2])
@@ -108,21 +108,27 @@ def format_conversations(
     conversations: DataFrame,
     budget: int = BUDGET,
     history: int = HISTORY,
-    count: Callable[[str], int] = count_tokens,
+    count: Callable[[list[str]], list[int]] = count_bytes,
 ) -> DataFrame:
     """One row per window: conv_id, window (from 0), formatted, loss (spans of code points),
     new_from (where turns begin that no earlier window holds) and n_tokens.
 
-    ``conversations`` has conv_id, turn, role and text; ``count`` gives the tokens of a
-    text, such as :func:`dumpscope.llm.bpe.token_counter` makes.  Turns stream through
+    ``conversations`` has conv_id, turn, role and text; ``count`` gives the tokens of
+    each text, such as :func:`dumpscope.llm.bpe.token_counter` makes.  Turns stream through
     their task in order; no conversation is held as a whole.
     """
 
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TOGETHER):
+                conversation, roles, texts = (column.to_pylist() for column in batch.slice(at, TOGETHER).columns)
+                turns = [format_turn(role or "", text or "") for role, text in zip(roles, texts)]
+                yield from zip(conversation, roles, turns, count([turn[0] for turn in turns]))
+
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for conversation, own in groupby(rows, key=lambda row: row[0]):
-            turns = ((role or "", text or "") for _, role, text in own)
-            for at, (text, loss, new_from, n_tokens) in enumerate(windows(turns, budget, history, count)):
+        for conversation, own in groupby(written(batches), key=lambda row: row[0]):
+            turns = (turn for _, *turn in own)
+            for at, (text, loss, new_from, n_tokens) in enumerate(windows(turns, budget, history)):
                 yield pa.RecordBatch.from_pylist(
                     [{"conv_id": conversation, "window": at, "formatted": text, "loss": loss, "new_from": new_from, "n_tokens": n_tokens}],
                     _SCHEMA,
