@@ -148,7 +148,7 @@ def _lang_names(wikis: DataFrame) -> DataFrame:
 
 def crosslanguage_language_names(pages: DataFrame, wikis: DataFrame) -> DataFrame:
     """crosslanguage, lang_name, n: counts labelled with the name of an exact wiki language code."""
-    names = F.broadcast(_lang_names(wikis))
+    names = _lang_names(wikis)
     counts = crosslanguage_counts(pages)
     return counts.join(names, counts["crosslanguage"] == names["lang"], "left").select(
         "crosslanguage", "lang_name", "n"
@@ -157,7 +157,7 @@ def crosslanguage_language_names(pages: DataFrame, wikis: DataFrame) -> DataFram
 
 def crosslanguage_pair_counts(pages: DataFrame, wikis: DataFrame) -> DataFrame:
     """source_lang (language of the page's wiki), target (link value as parsed), n links."""
-    langs = F.broadcast(wikis.select("wiki", F.col("lang").alias("source_lang")))
+    langs = wikis.select("wiki", F.col("lang").alias("source_lang"))
     links = crosslanguage_occurrences(pages, "wiki").join(langs, "wiki", "left")
     return (
         links.groupBy("source_lang", F.col("crosslanguage").alias("target"))
