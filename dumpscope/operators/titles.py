@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dumpscope.functions.text import fold_title_udf
+from dumpscope.functions.text import folded_title
 
 # A timestamp with an instant: yyyy-MM-ddTHH:mm:ss followed by Z or +hh:mm / -hh:mm.
 INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
@@ -80,7 +80,7 @@ def title_case_conflicts(pages: DataFrame) -> DataFrame:
     """
     distinct = pages.filter(F.col("title").isNotNull()).select("wiki", "title").distinct()
     return (
-        distinct.withColumn("folded", fold_title_udf(F.col("title")))
+        distinct.withColumn("folded", folded_title("title"))
         .groupBy("wiki", "folded")
         .agg(F.sort_array(F.collect_list("title")).alias("variants"))
         .filter(F.size("variants") >= 2)
