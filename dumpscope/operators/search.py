@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dumpscope.functions.text import by_slices
+
 # A longest run of letters, marks and numbers.
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 # How soon repeats of a term stop adding weight, and how much a page's length counts.
@@ -22,10 +24,7 @@ def fold(text: str | None) -> str:
 
 def terms(text: Column | str) -> Column:
     """All terms of a text in order, repeats included; NULL has none."""
-
-    def folded(texts: pa.Array) -> pa.Array:
-        return pa.array([fold(own.as_py()) for own in texts], pa.string())
-
+    folded = by_slices(lambda texts: pa.array(map(fold, texts), pa.string()))
     return F.regexp_extract_all(F.arrow_udf(folded, "string").asNondeterministic()(text), F.lit(TERM_PATTERN), 0)
 
 
