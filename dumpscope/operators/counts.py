@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dumpscope.functions.dates import revision_date, revision_day
 from dumpscope.functions.text import trim_controls
-from dumpscope.functions.xmlpage import fields_udf
+from dumpscope.functions.xmlpage import fields_of
 from dumpscope.operators.titles import revision_instant
 
 
@@ -266,8 +266,8 @@ def editor_revision_counts(records: DataFrame) -> DataFrame:
     Records that aren't well-formed are left out.  Times are UTC, and NULL if no
     revision of the editor has a full timestamp.
     """
-    read = fields_udf(editor=("contributor", "username"), at=("timestamp",)).asNondeterministic()
-    revisions = records.select(read("xml").alias("r")).filter("r.ok").select("r.editor", revision_instant(F.col("r.at")).alias("at"))
+    read = fields_of("xml", editor=("contributor", "username"), at=("timestamp",))
+    revisions = records.select(read.alias("r")).filter("r.ok").select("r.editor", revision_instant(F.col("r.at")).alias("at"))
     utc = lambda at: F.convert_timezone(None, F.lit("UTC"), at.cast("timestamp_ntz"))
     return revisions.groupBy("editor").agg(
         F.count(F.lit(1)).alias("revisions"), utc(F.min("at")).alias("first_at"), utc(F.max("at")).alias("last_at")

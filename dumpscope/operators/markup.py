@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-from dumpscope.functions.text import trim_controls
+from dumpscope.functions.text import by_slices, trim_controls
 from dumpscope.operators.infobox import INFOBOX_PATTERN, TEMPLATE_PATTERN, distinct_lines
 from dumpscope.sources.tables import with_wiki
 
@@ -56,17 +54,16 @@ def infobox_fields(infobox: str) -> dict[str, str]:
     return {name.strip(_EDGE_CONTROL): value.strip(_EDGE_CONTROL) for name, found, value in pieces if found}
 
 
-@pandas_udf(T.StringType())
-def _infobox_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(find_infobox)
+def _infobox(body: Column | str) -> Column:
+    return F.arrow_udf(by_slices(lambda bodies: pa.array(map(find_infobox, bodies), pa.string())), "string")(body)
 
 
-FIELDS = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("value", T.StringType())]))
+def _fields(infobox: Column | str) -> Column:
+    def read(infoboxes: list[str]) -> pa.Array:
+        found = [[{"field": field, "value": value} for field, value in infobox_fields(text).items()] for text in infoboxes]
+        return pa.array(found, pa.list_(pa.struct([("field", pa.string()), ("value", pa.string())])))
 
-
-@pandas_udf(FIELDS)
-def _fields_udf(infoboxes: pd.Series) -> pd.Series:
-    return infoboxes.map(lambda text: [{"field": field, "value": value} for field, value in infobox_fields(text).items()])
+    return F.arrow_udf(by_slices(read), "array<struct<field:string,value:string>>")(infobox)
 
 
 def infobox_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def infobox_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
         lines.filter(F.col("line").rlike(TEMPLATE_PATTERN)),
         title=trim_controls(F.regexp_extract("line", TEMPLATE_PATTERN, 1)),
         template=trim_controls(F.regexp_extract("line", TEMPLATE_PATTERN, 2)),
-        fields=_fields_udf(F.regexp_extract("line", INFOBOX_PATTERN, 1)),
+        fields=_fields(F.regexp_extract("line", INFOBOX_PATTERN, 1)),
     )
     facts = rows.select("file_name", "line_no", "title", "template", F.explode("fields").alias("f"))
     facts = with_wiki(facts, files)
@@ -92,7 +89,7 @@ def infobox_extract(articles: DataFrame) -> DataFrame:
     Line breaks become spaces, and a title with a comma is quoted.
     """
     found = articles.filter(F.col("title").isNotNull() & F.col("body").contains(INFOBOX_START)).select(
-        "file_name", "record_no", "title", _infobox_udf("body").alias("infobox")
+        "file_name", "record_no", "title", _infobox("body").alias("infobox")
     )
     on_one_line = lambda text: F.regexp_replace(text, r"[\r\n]+", " ")
     title = F.when(F.col("title").contains(","), F.concat(F.lit('"'), "title", F.lit('"'))).otherwise(F.col("title"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpscope.functions.dates import revision_date
-from dumpscope.functions.xmlpage import MALFORMED, MISSING_REVISION, OK, parse_article_udf, parse_page_udf
+from dumpscope.functions.xmlpage import MALFORMED, MISSING_REVISION, OK, parsed_article, parsed_page
 from dumpscope.sources.records import frame_records
 from dumpscope.sources.tables import with_wiki
 
@@ -27,11 +27,6 @@ PAGE_COLUMNS = (
     "file_name", "record_no", "wiki", "title", "revision_ts", "categories", "crosslanguages",
 )
 
-# The parser is marked non-deterministic so that the optimizer neither
-# pushes filters through it nor copies it into several projections: each
-# record is parsed exactly once per job.
-_parse = parse_page_udf.asNondeterministic()
-
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Records (file_name, record_no, xml) with their parsed fields and reject reason.
@@ -39,7 +34,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     Columns: file_name, record_no, xml, status, title, revision_ts,
     categories, crosslanguages, reason (NULL for records every report can use).
     """
-    parsed = records.select("file_name", "record_no", "xml", _parse(F.col("xml")).alias("p"))
+    parsed = records.select("file_name", "record_no", "xml", parsed_page("xml").alias("p"))
     reason = (
         F.when(F.col("p.status") == MALFORMED, F.lit("malformed_xml"))
         .when(F.col("p.status") == MISSING_REVISION, F.lit("missing_revision"))
@@ -94,7 +89,7 @@ def articles(records: DataFrame) -> DataFrame:
 
     The wiki is left to be added once the body has served, so that no join moves it.
     """
-    parsed = records.select("file_name", "record_no", parse_article_udf.asNondeterministic()("xml").alias("p"))
+    parsed = records.select("file_name", "record_no", parsed_article("xml").alias("p"))
     return parsed.filter(F.col("p.status") == OK).select("file_name", "record_no", "p.*").drop("status")
 
 
