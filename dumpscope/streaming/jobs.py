@@ -1,8 +1,9 @@
 """Streaming jobs: each processes every file now in its source folder and returns its result.
 
 Dump streams read Parquet files of ``dump_segments`` rows, extract streams
-files of ``infobox_lines`` rows, in the order the files arrived.  Calling a
-job again with the same ``state_dir`` resumes from its saved progress.
+files of ``infobox_lines`` rows, in the order the files arrived, up to
+``files_per_batch`` in one micro-batch.  Calling a job again with the same
+``state_dir`` resumes from its saved progress.
 """
 
 from __future__ import annotations
@@ -36,39 +37,39 @@ def _revision_day(pages: DataFrame) -> DataFrame:
     )
 
 
-def category_counts_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str):
+def category_counts_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str, files_per_batch: int = 1):
     """category, n: occurrences over the records framed from settled chunks so far."""
-    state = run_dump_stream(spark, source_dir, files, state_dir, {"category": _category})
+    state = run_dump_stream(spark, source_dir, files, state_dir, {"category": _category}, files_per_batch=files_per_batch)
     return state.totals("category").select(F.col("key").alias("category"), "n")
 
 
-def crosslanguage_counts_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str):
-    state = run_dump_stream(spark, source_dir, files, state_dir, {"crosslanguage": _crosslanguage})
+def crosslanguage_counts_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str, files_per_batch: int = 1):
+    state = run_dump_stream(spark, source_dir, files, state_dir, {"crosslanguage": _crosslanguage}, files_per_batch=files_per_batch)
     return state.totals("crosslanguage").select(F.col("key").alias("crosslanguage"), "n")
 
 
-def revision_day_counts_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str):
+def revision_day_counts_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str, files_per_batch: int = 1):
     """revision_day, n: pages per raw day, however old the revision (nothing is dropped as late)."""
-    state = run_dump_stream(spark, source_dir, files, state_dir, {"revision_day": _revision_day})
+    state = run_dump_stream(spark, source_dir, files, state_dir, {"revision_day": _revision_day}, files_per_batch=files_per_batch)
     return state.totals("revision_day").select(F.col("key").alias("revision_day"), "n")
 
 
-def rejected_records_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str):
+def rejected_records_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str, files_per_batch: int = 1):
     """The quarantine: every unusable record framed from settled chunks, with its reason."""
-    return run_dump_stream(spark, source_dir, files, state_dir).rejects()
+    return run_dump_stream(spark, source_dir, files, state_dir, files_per_batch=files_per_batch).rejects()
 
 
-def page_table_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str):
+def page_table_stream(spark: SparkSession, source_dir: str, files: DataFrame, state_dir: str, files_per_batch: int = 1):
     """The current page table, one row per (wiki, title), upserted batch by batch."""
-    return run_dump_stream(spark, source_dir, files, state_dir, keep_latest=True).latest_pages(files)
+    return run_dump_stream(spark, source_dir, files, state_dir, keep_latest=True, files_per_batch=files_per_batch).latest_pages(files)
 
 
-def infobox_coverage_stream(spark: SparkSession, source_dir: str, state_dir: str):
-    return run_coverage_stream(spark, source_dir, state_dir)
+def infobox_coverage_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1):
+    return run_coverage_stream(spark, source_dir, state_dir, files_per_batch)
 
 
-def template_counts_stream(spark: SparkSession, source_dir: str, state_dir: str):
-    return run_template_count_stream(spark, source_dir, state_dir)
+def template_counts_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1):
+    return run_template_count_stream(spark, source_dir, state_dir, files_per_batch)
 
 
 def revision_counts_windowed(
