@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dumpscope.llm import toxicity
 
@@ -68,3 +69,17 @@ def test_odd_texts(spark, model):
 def test_without_labels_of_both_kinds(spark, rows):
     nothing = learn(spark, rows)
     assert scores(spark, nothing, ["idiot", None]) == [0.0, 0.0]
+
+
+def test_every_labelled_document_counts(spark):
+    # 'zonk' is a made-up insult in three of 30,000 documents, just enough to be learnt.
+    rows = spark.range(30_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 10_000 == 5, "zonk here").otherwise("fine here").alias("text"),
+        (F.col("id") % 10_000 == 5).cast("int").alias("toxic"),
+    )
+    found = toxicity.learn(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    assert found.speller.words == {"zonk", "fine", "here"}
+    assert found.weights["zonk"] > 0
+    toxic, fine = scores(spark, found, ["zonk", "fine"])
+    assert toxic >= 0.7 > fine
