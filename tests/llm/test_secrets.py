@@ -43,6 +43,12 @@ def network(spark):
     return secrets.train(rows_of(spark, found + [prose(draw) for _ in range(900)]))
 
 
+def test_every_long_token_is_an_example(spark):
+    many = 45_000
+    texts = spark.range(many).selectExpr("concat('a wordnumber', id, ' and wordnumber', id, ' and') AS text")
+    assert secrets.examples(texts).filter("shown = 0").count() >= many
+
+
 def model_spans(spark, network, texts):
     rows = rows_of(spark, texts).select("doc_id", secrets.scan("text", network).alias("spans")).orderBy("doc_id").collect()
     return [[(span["start"], span["end"]) for span in row["spans"] if span["kind"] == "model"] for row in rows]
