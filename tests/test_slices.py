@@ -1,9 +1,12 @@
 """Python sees long texts a few at a time, however many an Arrow batch holds."""
 
+from unittest.mock import MagicMock
+
 import pyarrow as pa
 
 from dumpscope.functions.text import SLICE, by_slices, folded_title
 from dumpscope.functions.xmlpage import fields_of, parsed_article
+from dumpscope.llm import bpe
 
 
 def test_results_leave_before_the_next_texts_are_read():
@@ -32,3 +35,17 @@ def test_rows_keep_their_own_results(spark):
             assert row.t == page.format(row.id).lower()
         else:
             assert (row.p.status, row.p.title, row.f.ok, row.t) == ("malformed_xml", None, False, None)
+
+
+def test_token_ids_and_their_bytes_leave_in_short_slices(monkeypatch):
+    made = MagicMock()
+    monkeypatch.setattr(bpe.F, "arrow_udf", made)
+    vocabulary = [bytes([value]) for value in range(256)]
+    bpe.encode("text", vocabulary)
+    bpe.decode("ids", vocabulary)
+    encode, decode = (call.args[0] for call in made.call_args_list)
+    texts = [f"text {at}" for at in range(3 * SLICE)]
+    ids = list(encode(iter([pa.array(texts)])))
+    read = list(decode(iter(ids)))
+    assert [len(own) for own in ids] == [len(own) for own in read] == [SLICE] * 3
+    assert [text.decode() for own in read for text in own.to_pylist()] == texts
