@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from dumpscope.llm import lm, neardup, passages
+from dumpscope.operators import components
 from dumpscope.operators.components import connected_components
 
 
@@ -74,6 +75,21 @@ def test_near_duplicate_groups(spark, texts):
     assert neardup.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_that_just_miss_the_limit_are_settled_in_few_rounds(spark, monkeypatch):
+    rounds, compare = [], neardup._similar
+    monkeypatch.setattr(neardup, "_similar", lambda *given: rounds.append(1) or compare(*given))
+    neardup.near_duplicates(frame(spark, edited_copies()), min_percent=95)
+    assert len(rounds) <= 3
+
+
+def test_a_star_is_left_as_it_is_after_one_pass(spark, monkeypatch):
+    passes, write = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda *given: passes.append(1) or write(*given))
+    links = spark.createDataFrame([(1, at) for at in range(2, 9)], "a long, b long")
+    assert sorted(map(tuple, components.connected_components(links).collect())) == [(at, 1) for at in range(2, 9)]
+    assert len(passes) == 1
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(at, at + 1) for at in range(30)] + [(100, at) for at in range(101, 140)] + [(5, 5)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
