@@ -82,6 +82,20 @@ def test_texts_that_just_miss_the_limit_are_settled_in_few_rounds(spark, monkeyp
     assert len(rounds) <= 3
 
 
+def test_copies_that_just_miss_the_limit_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(13)
+    texts = []
+    for at in range(600):
+        words = [f"w{place}" for place in range(150)]
+        for place in draw.sample(range(150), 1 + at % 4):
+            words[place] = f"x{at}"
+        texts.append(" ".join(words))
+    compared, compare = [], neardup._similar
+    monkeypatch.setattr(neardup, "_similar", lambda pairs, *given: compared.append(pairs.count()) or compare(pairs, *given))
+    neardup.near_duplicates(frame(spark, texts))
+    assert sum(compared) <= 20 * len(texts)
+
+
 def test_a_star_is_left_as_it_is_after_one_pass(spark, monkeypatch):
     passes, write = [], components.stored
     monkeypatch.setattr(components, "stored", lambda *given: passes.append(1) or write(*given))
