@@ -83,3 +83,16 @@ def test_every_labelled_document_counts(spark):
     assert found.weights["zonk"] > 0
     toxic, fine = scores(spark, found, ["zonk", "fine"])
     assert toxic >= 0.7 > fine
+
+
+def test_words_without_wanted_evidence_are_not_taken_apart(monkeypatch):
+    # The rude word and its disguises are made up for this test.
+    speller = toxicity.Speller({"idiot": 5, "fine": 5, "words": 5})
+    texts = ["idiotic fine", "Idiot, fine! idiot", "fine i d i o t", "1d10t words", "iiidiot", None, "--- 7"]
+    wanted = dict.fromkeys(["idiot", "idio~"], 0)
+    every = toxicity.Reader(speller)
+    expected = [every.read(text) & wanted.keys() for text in texts]
+    assert expected[:5] == [{"idio~"}, *[{"idiot", "idio~"}] * 4]
+    monkeypatch.delattr(toxicity, "evidence")
+    reader = toxicity.Reader(speller, wanted)
+    assert [reader.read(text) for text in texts * 2] == expected * 2
