@@ -3,6 +3,7 @@
 import collections
 import itertools
 import math
+import re
 import unicodedata
 
 import pytest
@@ -71,3 +72,19 @@ def test_odd_bodies_and_search(spark, tmp_path):
     found = {row["title"]: row["relevance"] for row in search.search(index, "a", "CAFÉ, tea; tea?").collect()}
     assert found == {"composed": expected["a", "café", "composed"][1], "\U00010400": expected["a", "tea", "\U00010400"][1]}
     assert search.search(index, "a", " ?").count() == 0
+
+
+def test_pages_are_counted_one_by_one(spark):
+    rows = spark.createDataFrame([("a", "one", "tea Tea x"), ("a", "two", None)], "wiki string, title string, body string")
+    counted = search.term_counts(rows)
+    assert {row["title"]: (row["length"], sorted(map(tuple, row["counts"]))) for row in counted.collect()} == {
+        "one": (3, [("tea", 2), ("x", 1)]),
+        "two": (0, []),
+    }
+    # nothing gathers or sorts the terms of all pages of a task
+    physical = counted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Aggregate|Exchange|Sort |Generate", physical)
+    lost = rows.union(spark.createDataFrame([(None, "three", "tea")], rows.schema))
+    assert sorted(row[:3] for row in search.index_rows(lost).collect()) == [("a", "tea", "one"), ("a", "x", "one")]
+    weighted = search.index_rows(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in weighted and "SortMergeJoin" not in weighted
