op12_hard_negatives: multiply vectors with all anchors at once

Symptom: Mining hard negatives takes many times the CPU that its inner products need.
Evidence: Segment bounds left 47.3 million of about 47.4 million pairs open in the search for negatives; each was picked out, bounded and multiplied by itself in whole numbers, and Python took 1,179 of 1,374 task seconds per GB.
Fix: Bound and multiply blocks of vectors and anchors as matrices, in floats where these are exact and in whole numbers elsewhere, and hand on only scores in range. Blocks are a quarter of their former size.
Effect: at 0.6 GB of input CPU 219 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 11617 -> 1487 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 441 -> 36 s, peak JVM execution memory of a task 40 -> 40 MB; with hot keys, at 0.6 GB of input CPU 180 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,11 +1,11 @@
 """Hard negatives: vectors of another label that lie nearly as close to an anchor as its positives.
 
-Most pairs are ruled out without their inner product.  Each vector is cut into
+Pairs are ruled out by bounds before their inner product.  Each vector is cut into
 segments, and the mean and deviation of each segment are kept.  In every segment the
 product of two vectors is its size times the product of the means, give or take the
-product of the deviations, so the sums bound the score.  Few long segments decide
-about most pairs, more and shorter ones about the rest, and what is still open is
-multiplied out.
+product of the deviations, so the sums bound the score.  Few long segments come
+first, then more and shorter ones.  Vectors for which an anchor is still open are
+multiplied with all anchors at once, which costs less than a product for each open pair.
 
 Scores are exact: components are rounded down to whole numbers of 1/SCALE.  Higher
 scores come first, and smaller ids among equal ones.
@@ -32,8 +32,8 @@ from dumpscope.sinks.storage import stored
 SCALE = 256
 #: Segments per vector, from coarse to fine.
 SEGMENTS = (4, 16)
-#: Anchors that every task holds at once, about; pairs bounded, and multiplied out, at a time.
-BLOCK, BOUNDED, MULTIPLIED = 8_192, 1 << 22, 1 << 16
+#: Anchors that every task holds at once, about; pairs bounded and multiplied, and scores handed on, at a time.
+BLOCK, BOUNDED, MULTIPLIED = 8_192, 1 << 20, 1 << 16
 _NONE = np.iinfo(np.int64).min
 
 
@@ -49,10 +49,12 @@ def _whole_numbers(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 class Vectors:
-    """Rows of whole numbers with their ids, labels and segment summaries."""
+    """Rows of whole numbers with their ids, labels, lengths and segment summaries."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, numbers: np.ndarray):
         self.ids, self.labels, self.numbers = ids, labels, numbers
+        self.floats = numbers.astype(float)
+        self.lengths = np.linalg.norm(self.floats, axis=1)
         self.summaries = [self._summary(count) for count in SEGMENTS]
 
     def _summary(self, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,33 +63,40 @@ class Vectors:
         padded = np.pad(self.numbers, ((0, 0), (0, size * count - self.numbers.shape[1]))).reshape(len(self.ids), count, size)
         return padded.mean(axis=2) * size**0.5, padded.std(axis=2) * size**0.5
 
-    def __getitem__(self, rows: slice) -> Vectors:
+    def __getitem__(self, rows: slice | np.ndarray) -> Vectors:
         part = object.__new__(Vectors)
         part.ids, part.labels, part.numbers = self.ids[rows], self.labels[rows], self.numbers[rows]
+        part.floats, part.lengths = self.floats[rows], self.lengths[rows]
         part.summaries = [(means[rows], deviations[rows]) for means, deviations in self.summaries]
         return part
 
 
+def products(rows: Vectors, anchors: Vectors) -> np.ndarray:
+    """The exact inner product of every row with every anchor."""
+    # No partial sum exceeds the product of the lengths, and floats hold whole numbers up to 2**53.
+    if rows.lengths.max(initial=0) * anchors.lengths.max(initial=0) < 2.0**52:
+        return rows.floats @ anchors.floats.T
+    return rows.numbers @ anchors.numbers.T
+
+
 def scored_pairs(
     rows: Vectors, anchors: Vectors, wanted: np.ndarray, least: np.ndarray, most: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row, anchor and score of at least all wanted pairs that score from least to most of their anchor."""
     least, most = least.astype(float), most.astype(float)
-
-    def possible(middle, spread, floor, ceiling):
-        slack = 0.5 + 1e-9 * (np.abs(middle) + spread)
-        return (middle + spread + slack >= floor) & (middle - spread - slack <= ceiling)
-
-    (means, deviations), (anchor_means, anchor_deviations) = rows.summaries[0], anchors.summaries[0]
-    at, to = np.nonzero(wanted & possible(means @ anchor_means.T, deviations @ anchor_deviations.T, least, most))
-    for start in range(0, len(at), MULTIPLIED):
-        own, other = at[start : start + MULTIPLIED], to[start : start + MULTIPLIED]
-        for (means, deviations), (anchor_means, anchor_deviations) in zip(rows.summaries[1:], anchors.summaries[1:]):
-            middle = np.einsum("ij,ij->i", means[own], anchor_means[other])
-            spread = np.einsum("ij,ij->i", deviations[own], anchor_deviations[other])
-            open_ = possible(middle, spread, least[other], most[other])
-            own, other = own[open_], other[open_]
-        yield own, other, np.einsum("ij,ij->i", rows.numbers[own], anchors.numbers[other])
+    slack = 0.5 + 1e-9 * rows.lengths.max(initial=0) * anchors.lengths.max(initial=0)
+    at, open_ = np.arange(len(rows.ids)), wanted
+    for level in range(len(SEGMENTS)):
+        (means, deviations), (anchor_means, anchor_deviations) = rows.summaries[level], anchors.summaries[level]
+        middle, spread = means @ anchor_means.T, deviations @ anchor_deviations.T
+        open_ = open_ & (middle + spread >= least - slack) & (middle - spread <= most + slack)
+        left = open_.any(axis=1)
+        rows, at, open_ = rows[left], at[left], open_[left]
+    scores = products(rows, anchors)
+    own, other = np.nonzero(open_ & (scores >= least) & (scores <= most))
+    for start in range(0, len(own), MULTIPLIED):
+        part = own[start : start + MULTIPLIED], other[start : start + MULTIPLIED]
+        yield at[part[0]], part[1], scores[part].astype(np.int64)
 
 
 class Best:

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from dumpscope.llm import negatives
@@ -54,3 +55,23 @@ def test_nothing_to_mine(spark):
     assert mined(spark, made_up_rows(2)[:0], [0]) == []
     assert mined(spark, made_up_rows(2), [-1]) == []
     assert mined(spark, [(0, 1, [1.0]), (1, 1, [1.0])], [0]) == []
+
+
+def vectors(numbers):
+    return negatives.Vectors(np.arange(len(numbers)), np.zeros(len(numbers), int), np.array(numbers, np.int64))
+
+
+def test_only_scores_in_range_are_handed_on():
+    draw = np.random.default_rng(3)
+    rows, anchors = vectors(draw.integers(-99, 99, (300, 20))), vectors(draw.integers(-99, 99, (7, 20)))
+    wanted, least, most = draw.random((300, 7)) < 0.8, np.full(7, 20_000), np.full(7, 60_000)
+    scores = rows.numbers @ anchors.numbers.T
+    found = [pair for part in negatives.scored_pairs(rows, anchors, wanted, least, most) for pair in zip(*map(np.ndarray.tolist, part))]
+    assert found == [(row, anchor, scores[row, anchor]) for row, anchor in np.argwhere(wanted & (scores >= least) & (scores <= most)).tolist()]
+    assert 0 < len(found) < wanted.sum() / 2
+
+
+def test_scores_beyond_the_precision_of_floats(spark):
+    large = 2.0**19
+    rows = [(0, 1, [large, 1.0]), (1, 1, [large, 1 / 256]), (2, 1, [large, 2 / 256]), (3, 2, [large / 2, 3 / 256]), (4, 2, [large / 2, 4 / 256])]
+    assert mined(spark, rows, [0]) == expected(rows, [0]) != []
