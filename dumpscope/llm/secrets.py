op4_secret_scan: look for long tokens once in each text

Symptom: Scanning for secrets spends nearly all its CPU in Python, on training examples as much as on the scan itself.
Evidence: Each text was searched twice for long tokens, in training and again in the scan, and the network copied its input once too often and looked twice for each filter's strongest answer.
Fix: Share one search between the patterns and the network, gather the network's input in one step, and read the strongest answer from the place already found. Weights and scores keep every bit.
Effect: at 0.6 GB of input CPU 975 -> 996 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8467 -> 6569 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 20.18 -> 20.18 GB, longest task 99 -> 76 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 270 -> 277 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -73,15 +73,20 @@ def _class_table() -> np.ndarray:
     return table
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, str]]:
-    """What the three patterns find, by start."""
+def long_tokens(text: str) -> list[tuple[int, int]]:
+    """Start and end of each token that the network may judge."""
+    return [token.span() for token in CANDIDATE.finditer(text)]
+
+
+def pattern_spans(text: str, tokens: list[tuple[int, int]] | None = None) -> list[tuple[int, int, str]]:
+    """What the three patterns find, by start; ``tokens`` are the long tokens of the text, if they are known."""
     found = []
     folded = text.lower()
     if any(word in folded for word in KEYWORDS):
         found += [(*match.span(), "assign") for match in ASSIGN.finditer(text) if len(match[2]) >= LEAST["assign"]]
-    for token in CANDIDATE.finditer(text):
+    for token in long_tokens(text) if tokens is None else tokens:
         for kind, pattern in (("access", ACCESS), ("hex", HEX)):
-            for match in pattern.finditer(text, *token.span()):
+            for match in pattern.finditer(text, *token):
                 if match.end() - match.start() >= LEAST[kind]:
                     found.append((*match.span(), kind))
     return sorted(found, key=_order)
@@ -127,15 +132,16 @@ class Network:
 
     def _patches(self, windows: list[bytes]) -> np.ndarray:
         codes = np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), -1)
-        seen = self.table[codes]
-        return np.concatenate([seen[:, at : seen.shape[1] - WIDTH + 1 + at] for at in range(WIDTH)], axis=2)
+        places = np.lib.stride_tricks.sliding_window_view(codes, WIDTH, axis=1)
+        return self.table.take(places, axis=0).reshape(*places.shape[:2], WIDTH * len(CLASSES))
 
     def _forward(self, patches: np.ndarray):
         filters, bias, out, shift = np.split(self.state[0], _ENDS)
         answers = np.maximum(patches @ filters.reshape(-1, FILTERS) + bias, 0)
         strongest = answers.argmax(axis=1)
         # The mean tells a token that is random throughout from one with a single odd place.
-        pooled = np.concatenate([answers.max(axis=1), answers.mean(axis=1)], axis=1)
+        highest = np.take_along_axis(answers, strongest[:, None], 1)[:, 0]
+        pooled = np.concatenate([highest, answers.mean(axis=1)], axis=1)
         return answers, strongest, pooled, pooled @ out + shift
 
     def score(self, windows: list[bytes]) -> np.ndarray:
@@ -182,9 +188,9 @@ class Network:
 def labelled_tokens(text: str) -> Iterator[tuple[tuple[bytes, ...], int]]:
     """The windows of each long token, and how many of them, which come first, show
     what the patterns found: 0 for ordinary tokens."""
-    known = pattern_spans(text)
-    for token in CANDIDATE.finditer(text):
-        start, end = token.span()
+    tokens = long_tokens(text)
+    known = pattern_spans(text, tokens)
+    for start, end in tokens:
         if found := [span for span in known if span[0] < end and start < span[1]]:
             shown = [any(span[0] < to and at < span[1] for span in found) for at, to in places(start, end)]
             own = sorted(zip(shown, places(start, end)), key=lambda place: not place[0])
@@ -324,10 +330,11 @@ def scan(text: Column | str, network: Network) -> Column:
         found, open_tokens, shown = [], [], []
         for row, value in enumerate(texts):
             own = value or ""
-            known = pattern_spans(own)
+            tokens = long_tokens(own)
+            known = pattern_spans(own, tokens)
             found.append(known)
-            for token in CANDIDATE.finditer(own):
-                for start, end in open_parts(*token.span(), [span for span in known if span[1] > token.start()]):
+            for token in tokens:
+                for start, end in open_parts(*token, [span for span in known if span[1] > token[0]]):
                     open_tokens.append((row, start, end))
                     shown.append([window(own, *place) for place in places(start, end)])
         for (row, start, end), score in zip(open_tokens, network.score_tokens(shown)):

@@ -36,6 +36,20 @@ def test_patterns_equal_plain_expressions():
         assert secrets.pattern_spans(text) == plain_spans(text), text
 
 
+def test_a_text_is_searched_once_for_long_tokens(monkeypatch):
+    searched, pattern = [], secrets.CANDIDATE
+
+    class Counted:
+        def finditer(self, text):
+            searched.append(text)
+            return pattern.finditer(text)
+
+    monkeypatch.setattr(secrets, "CANDIDATE", Counted())
+    text = "an ordinaryandlongword and 0123456789abcdef0"  # made up for this test
+    assert [shown for _, shown in secrets.labelled_tokens(text)] == [0, 1]
+    assert searched == [text]
+
+
 @pytest.fixture(scope="module")
 def network(spark):
     draw = random.Random(4)
@@ -73,3 +87,7 @@ def test_rest_of_a_partly_known_token(spark, network):
     (spans,) = model_spans(spark, network, [text])
     assert any(start <= text.index(key) and end == len(text) for start, end in spans)
     assert key not in rows_of(spark, [text]).select(secrets.mask("text", secrets.scan("text", network))).first()[0]
+
+
+def test_missing_and_empty_texts_have_no_secrets(spark, network):
+    assert model_spans(spark, network, [None, "", " "]) == [[], [], []]
